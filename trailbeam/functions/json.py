@@ -117,16 +117,22 @@ def canonical_payload(text: Column | str, event_id_lower: Column) -> Column:
     return F.to_json(F.try_parse_json(patched))
 
 
+CRITERIA_TYPE = "array<struct<key:string,path:string,allowed:array<string>>>"
+
+
+def criteria_map(criteria_text: Column | str) -> Column:
+    """Criteria text as ``map<string, variant>``; NULL when the text is not a JSON object."""
+    return F.try_variant_get(F.try_parse_json(_col(criteria_text)), "$", "map<string,variant>")
+
+
 def criteria_entries(criteria_text: Column | str) -> Column:
-    """Parse filter or condition criteria into ``array<struct<path, allowed>>``.
+    """Parse filter or condition criteria into ``array<struct<key, path, allowed>>``.
 
-    Criteria are a JSON object from a dotted payload path to a value or a list of allowed values; values compare as
-    text. NULL text or ``{}`` give an empty array (everything passes); text that is not a JSON object gives NULL
-    (nothing passes).
+    Criteria are a JSON object from a dotted payload path (``key``) to a value or a list of allowed values;
+    ``path`` is the same path as a variant path and ``allowed`` the values as text. NULL text or ``{}`` give an
+    empty array (everything passes); text that is not a JSON object gives NULL (nothing passes).
     """
-    v = F.try_parse_json(_col(criteria_text))
-    as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    entries = F.map_entries(as_map)
+    entries = F.map_entries(criteria_map(criteria_text))
 
     def allowed(val: Column) -> Column:
         elements = F.try_variant_get(val, "$", "array<variant>")
@@ -136,14 +142,15 @@ def criteria_entries(criteria_text: Column | str) -> Column:
 
     parsed = F.transform(
         entries,
-        lambda e: F.struct(json_path_expr(e["key"]).alias("path"), allowed(e["value"]).alias("allowed")),
+        lambda e: F.struct(
+            e["key"].alias("key"), json_path_expr(e["key"]).alias("path"), allowed(e["value"]).alias("allowed")
+        ),
     )
-    return F.when(_col(criteria_text).isNull(), F.array().cast("array<struct<path:string,allowed:array<string>>>")) \
-        .otherwise(parsed)
+    return F.when(_col(criteria_text).isNull(), F.array().cast(CRITERIA_TYPE)).otherwise(parsed)
 
 
 def criteria_pass(criteria: Column, payload: Column) -> Column:
-    """True when every criterion holds on the payload: the text at its path equals one allowed value.
+    """True when every criterion holds on a parsed payload: the text at its path equals one allowed value.
 
     A missing or null path fails, an empty list fails, and no criteria at all pass.
     """
@@ -156,3 +163,23 @@ def criteria_pass(criteria: Column, payload: Column) -> Column:
         ),
         F.lit(False),
     )
+
+
+def criteria_pass_fields(criteria: Column, fields: Column) -> Column:
+    """As :func:`criteria_pass`, reading payload values from a ``map<dotted path, text>`` of extracted fields."""
+    return F.coalesce(
+        F.forall(
+            criteria,
+            lambda c: F.coalesce(F.array_contains(c["allowed"], F.element_at(fields, c["key"])), F.lit(False)),
+        ),
+        F.lit(False),
+    )
+
+
+def extract_fields(variant: Column | str, paths: list[str]) -> Column:
+    """A ``map<dotted path, text>`` holding the payload values at the given paths (NULL values included)."""
+    if not paths:
+        return F.create_map().cast("map<string,string>")
+    keys = F.array(*[F.lit(p) for p in paths])
+    values = F.array(*[path_text(variant, p) for p in paths])
+    return F.map_from_arrays(keys, values)
