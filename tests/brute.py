@@ -126,3 +126,68 @@ def plan_actions(firings, rules, integrations):
             if (ws, pl) in enabled:
                 out.add((event_id, ws, rule_id, idx, t, pl))
     return out
+
+
+REGISTERED = {
+    "RegulatoryUpdate", "LawFetched", "SpecGenerated", "SpecUpdated", "SpecRequested", "AuditStarted",
+    "AuditCompleted", "ViolationFound", "ScanRequested", "DocumentUploaded", "ComplianceCheck", "GapIdentified",
+    "ReviewRequested", "WorkflowStarted", "WorkflowComplete", "ValidationStatus",
+}
+_UUID = __import__("re").compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+_ISO = __import__("re").compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
+
+
+def _reasons(obj: dict) -> list[str]:
+    out = []
+    eid = obj.get("event_id")
+    if not (isinstance(eid, str) and _UUID.match(eid)):
+        out.append("event_id")
+    ver = obj.get("event_version")
+    if not (isinstance(ver, int) and not isinstance(ver, bool)):
+        out.append("event_version")
+    plat = obj.get("platform")
+    if not (isinstance(plat, str) and 0 < len(plat) <= 50):
+        out.append("platform")
+    for name in ("correlation_id", "user_id"):
+        if name in obj and obj[name] is not None and not (isinstance(obj[name], str) and len(obj[name]) <= 255):
+            out.append(name)
+    if "timestamp" in obj:
+        ts = obj["timestamp"]
+        if not (isinstance(ts, str) and _ISO.match(ts)):
+            out.append("timestamp")
+    return out
+
+
+def ingest_outcomes(messages: list[dict], log: list[dict]) -> dict[tuple[int, int], tuple[str, str | None]]:
+    """(partition, offset) -> (outcome, lower-cased event_id or None)."""
+    by_pos = {}
+    for m in messages:
+        by_pos.setdefault((m["msg_partition"], m["msg_offset"]), m)
+    stored = {}
+    for row in log:
+        stored.setdefault(row["event_id"].lower(), parse_payload(row["event_data"]))
+    out, winners = {}, {}
+    for pos in sorted(by_pos):
+        value = by_pos[pos]["value"]
+        obj = parse_payload(value)
+        eid = obj.get("event_id") if obj is not None else None
+        key = eid.lower() if isinstance(eid, str) and _UUID.match(eid) else None
+        if obj is None:
+            out[pos] = ("malformed", None)
+        elif not (isinstance(obj.get("event_type"), str) and obj["event_type"] in REGISTERED):
+            out[pos] = ("unrouted", key)
+        elif _reasons(obj):
+            out[pos] = ("invalid", key)
+        else:
+            mine = dict(obj, event_id=key)
+            first = stored.get(key)
+            if first is not None:
+                first = dict(first, event_id=key)
+            elif key in winners:
+                first = winners[key]
+            if first is None:
+                winners[key] = mine
+                out[pos] = ("stored", key)
+            else:
+                out[pos] = ("duplicate" if first == mine else "conflict", key)
+    return out

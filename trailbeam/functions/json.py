@@ -51,12 +51,12 @@ def path_text_dynamic(variant: Column | str, path: Column) -> Column:
 
 def member_type(variant: Column | str, dotted: str) -> Column:
     """Type name of the member at a path (``STRING``, ``BIGINT``, ``VOID`` for JSON null, ...); NULL if absent."""
-    return F.schema_of_variant(F.variant_get(_col(variant), json_path(dotted)))
+    return F.schema_of_variant(F.try_variant_get(_col(variant), json_path(dotted), "variant"))
 
 
 def member_present(variant: Column | str, dotted: str) -> Column:
     """True when the member exists, even with a JSON null value."""
-    return F.variant_get(_col(variant), json_path(dotted)).isNotNull()
+    return F.try_variant_get(_col(variant), json_path(dotted), "variant").isNotNull()
 
 
 def member_string(variant: Column | str, dotted: str) -> Column:
@@ -71,38 +71,46 @@ def member_integer(variant: Column | str, dotted: str) -> Column:
     return F.when(is_int, F.try_variant_get(_col(variant), json_path(dotted), "int"))
 
 
-def is_single_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object, with nothing but white space around it.
+def _first_value_ends_early(text: Column) -> Column:
+    """Exact but slow test that the first JSON value of ``text`` closes before its last bracket.
 
-    ``try_parse_json`` stops after the first value and ignores what follows, so this adds a check that the first
-    object closes at the last bracket of the text: string literals are blanked out, the brackets are folded into a
-    running depth, and the depth must not return to zero before the final bracket.
+    String literals are blanked out, the remaining brackets are folded into a running depth, and the depth must
+    not return to zero before the final bracket.
     """
-    t = _col(text)
-    parsed = F.try_parse_json(t)
-    stripped = F.regexp_replace(t, r'"(?:[^"\\]|\\.)*"', '""')
+    stripped = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
     brackets = F.regexp_replace(stripped, r"[^\[\]{}]", "")
     n = F.length(brackets)
-    fold = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("i"), F.lit(False).alias("early")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
+
+    def step(acc, ch):
+        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        return F.struct(
+            depth.alias("depth"),
             (acc["i"] + 1).alias("i"),
-            (
-                acc["early"]
-                | (((acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)) <= 0) & (acc["i"] + 1 < n))
-            ).alias("early"),
-        ),
-    )
-    return F.coalesce(
-        parsed.isNotNull()
-        & (F.schema_of_variant(parsed).startswith("OBJECT"))
-        & stripped.rlike(r"^[ \t\n\r]*\{")
-        & stripped.rlike(r"\}[ \t\n\r]*$")
-        & ~fold["early"],
-        F.lit(False),
+            (acc["early"] | ((depth <= 0) & (acc["i"] + 1 < n))).alias("early"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("i"), F.lit(False).alias("early"))
+    return F.aggregate(F.split(brackets, ""), start, step)["early"]
+
+
+def is_single_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object, with nothing but white space around it.
+
+    ``try_parse_json`` reads the first value and ignores what follows it. Parsing ``[text]`` instead and requiring
+    exactly one element rejects any trailing text except text that starts with ``]``, because the parser must
+    see ``,`` or ``]`` after the element. That remaining case always leaves a ``}`` followed by ``]`` in the raw
+    text, and only texts with that pair pay for the exact bracket fold.
+    """
+    t = _col(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    one_element = (
+        F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     )
+    starts_object = t.rlike(r"^[ \t\n\r]*\{")
+    suspicious = t.rlike(r"\}[ \t\n\r]*\]")
+    exact = F.when(suspicious, ~_first_value_ends_early(t)).otherwise(F.lit(True))
+    return F.coalesce(starts_object & one_element & exact, F.lit(False))
 
 
 def canonical_payload(text: Column | str, event_id_lower: Column) -> Column:
