@@ -191,3 +191,84 @@ def ingest_outcomes(messages: list[dict], log: list[dict]) -> dict[tuple[int, in
             else:
                 out[pos] = ("duplicate" if first == mine else "conflict", key)
     return out
+
+
+def workflow_runs(log: list[dict]) -> dict[str, tuple]:
+    trails = defaultdict(list)
+    for e in log:
+        if e["correlation_id"] is not None:
+            trails[e["correlation_id"]].append(e)
+    out = {}
+    for corr, events in trails.items():
+        events.sort(key=lambda e: (e["timestamp"], e["event_id"]))
+        starts = [i for i, e in enumerate(events) if e["event_type"] == "WorkflowStarted"]
+        if not starts:
+            continue
+        s = starts[0]
+        first_p = parse_payload(events[0]["event_data"]) or {}
+        start_p = parse_payload(events[s]["event_data"]) or {}
+        comp = next((i for i in range(s + 1, len(events)) if events[i]["event_type"] == "WorkflowComplete"), None)
+        err = None
+        if s == len(events) - 1:
+            status = "started"
+        elif comp is None:
+            status = "in_progress"
+        else:
+            err = path_text(parse_payload(events[comp]["event_data"]) or {}, "error_message")
+            status = "failed" if err is not None else "completed"
+        steps = (comp if comp is not None else len(events) - 1) - s + 1
+        out[corr] = (events[0]["event_id"], path_text(first_p, "workspace_id"), path_text(start_p, "workflow_type"),
+                     status, events[s]["timestamp"], events[comp]["timestamp"] if comp is not None else None, err, steps)
+    return out
+
+
+def causation_roots(log: list[dict]) -> dict[str, tuple]:
+    by_key = {}
+    for e in log:
+        by_key.setdefault(e["event_id"].lower(), e["event_id"])
+    parent = {}
+    for e in log:
+        p = parse_payload(e["event_data"]) or {}
+        c = p.get("causation_id")
+        parent[e["event_id"]] = by_key.get(c.lower()) if isinstance(c, str) else None
+    out = {}
+    for eid in parent:
+        seen, node, depth = set(), eid, 0
+        while parent[node] is not None and node not in seen:
+            seen.add(node)
+            node, depth = parent[node], depth + 1
+        out[eid] = (None, None) if parent[node] is not None else (node, depth)
+    return out
+
+
+def rule_loops(rules: list[dict]) -> dict[int, tuple]:
+    enabled = [r for r in rules if r["enabled"]]
+    out = {}
+    by_ws = defaultdict(list)
+    for r in enabled:
+        by_ws[r["workspace_id"]].append(r)
+    for ws, rs in by_ws.items():
+        succ = {}
+        for a in rs:
+            try:
+                acts = json.loads(a["actions"])
+            except ValueError:
+                acts = []
+            types = {path_text(x, "type") for x in acts if isinstance(x, dict)} if isinstance(acts, list) else set()
+            succ[a["id"]] = [b["id"] for b in rs if b["event_type"] in types]
+
+        def reach(start):
+            seen, stack = set(), list(succ[start])
+            while stack:
+                n = stack.pop()
+                if n not in seen:
+                    seen.add(n)
+                    stack.extend(succ[n])
+            return seen
+
+        reachable = {r["id"]: reach(r["id"]) for r in rs}
+        for r in rs:
+            if r["id"] in reachable[r["id"]]:
+                comp = [o for o in reachable[r["id"]] if r["id"] in reachable[o]]
+                out[r["id"]] = (ws, len(comp))
+    return out
