@@ -29,10 +29,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="trailbeam-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trailbeam-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

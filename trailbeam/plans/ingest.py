@@ -72,7 +72,8 @@ def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return ops.classify(raw).checkpoint(eager=True), log
 
 
-def _outcomes(spark: SparkSession, folder: str, floor: int | None = None) -> DataFrame:
+def batch_outcomes(spark: SparkSession, folder: str, floor: int | None = None) -> DataFrame:
+    """Batch outcomes of ingesting the folder's topic into its log."""
     classified, log = _classified(spark, folder)
     return ops.ingest_outcomes(classified, log, floor=floor, classified=classified)
 
@@ -85,18 +86,18 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids for the events ingest stores, above every id in the log."""
-    outcomes = _outcomes(spark, folder)
+    outcomes = batch_outcomes(spark, folder)
     return outcomes.where(F.col("outcome") == "stored").select("event_id", "id")
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Consumed, stored and error totals of ingesting the topic into the log."""
-    return ops.ingest_counts(_outcomes(spark, folder, floor=0))
+    return ops.ingest_counts(batch_outcomes(spark, folder, floor=0))
 
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Error totals by type of ingesting the topic into the log."""
-    return ops.ingest_errors(_outcomes(spark, folder, floor=0))
+    return ops.ingest_errors(batch_outcomes(spark, folder, floor=0))
 
 
 def _stream_into(spark: SparkSession, folder: str, store: LogStore, checkpoint: str, **source_options) -> str:
