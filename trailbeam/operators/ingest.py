@@ -361,3 +361,29 @@ __all__ = [
     "routed",
     "validate_events",
 ]
+
+
+def redelivery_summary(raw: DataFrame) -> DataFrame:
+    """Per topic partition: landed rows, distinct messages, redelivered rows and producer retries.
+
+    A retry is a message whose non-null body is byte-equal to that of a message at a lower offset of the same
+    partition. Bodies are grouped by their SHA-256 digest and length, so the shuffle carries fixed-size keys
+    instead of whole payloads.
+    """
+    landed = raw.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.countDistinct("msg_offset").alias("messages")
+    )
+    bodies = (
+        distinct_messages(raw.where(F.col("value").isNotNull()))
+        .select("msg_partition", F.sha2("value", 256).alias("digest"), F.length("value").alias("n"))
+        .groupBy("msg_partition", "digest", "n")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    retries = bodies.groupBy("msg_partition").agg(F.sum(F.col("copies") - 1).alias("retried_messages"))
+    return landed.join(retries, "msg_partition", "left").select(
+        "msg_partition",
+        "landed_rows",
+        "messages",
+        (F.col("landed_rows") - F.col("messages")).alias("redelivered_rows"),
+        F.coalesce("retried_messages", F.lit(0)).cast("long").alias("retried_messages"),
+    )

@@ -171,3 +171,22 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, stop_after_batch:
         pass
     run_until_drained(lambda: start_ingest(source(), store, checkpoint))
     return store.outcomes(run_id_of(checkpoint)).select(*OUTCOME_COLUMNS)
+
+
+def redelivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """At-least-once delivery per topic partition: redeliveries and producer retries."""
+    (raw,) = _read(spark, folder, "event_messages")
+    return ops.redelivery_summary(raw)
+
+
+REDELIVERY_SUMMARY_SQL = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, value FROM event_messages),
+landed AS (SELECT msg_partition, count(*) AS landed_rows, count(DISTINCT msg_offset) AS messages
+           FROM event_messages GROUP BY msg_partition),
+retries AS (SELECT msg_partition, sum(n - 1) AS retried
+            FROM (SELECT msg_partition, value, count(*) AS n FROM m WHERE value IS NOT NULL GROUP BY ALL)
+            GROUP BY msg_partition)
+SELECT msg_partition, landed_rows, messages, landed_rows - messages AS redelivered_rows,
+       CAST(coalesce(retried, 0) AS BIGINT) AS retried_messages
+FROM landed LEFT JOIN retries USING (msg_partition)
+"""
