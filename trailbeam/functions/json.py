@@ -39,6 +39,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def with_parsed(df, text: str = "event_data", out: str = "__payload"):
+    """``df`` plus ``out``: its JSON ``text`` parsed once into a variant.
+
+    The variant is produced by a one-element generator. Catalyst pushes filters down through projections by
+    inlining their expressions, which would put a fresh parse of the payload into every pushed predicate; a
+    filter on a generator's output cannot move below the generator, so pushed predicates read the parsed variant
+    instead of parsing the text again.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(out)))))
+
+
 def path_text(variant: Column | str, dotted: str) -> Column:
     """The payload value at a dotted path, as text (see the module rules)."""
     return F.try_variant_get(_col(variant), json_path(dotted), "string")

@@ -37,7 +37,7 @@ DISTINCT_RSD = 0.01
 def with_payload(log: DataFrame, **paths: str) -> DataFrame:
     """Add one text column per named payload path, parsing ``event_data`` once."""
     v = "__payload"
-    out = log.withColumn(v, J.parse("event_data"))
+    out = J.with_parsed(log, "event_data", v)
     out = out.withColumns({name: J.path_text(v, path) for name, path in paths.items()})
     return out.drop(v)
 

@@ -28,7 +28,7 @@ def held_out(id_col: str) -> F.Column:
 def severity_examples(log: DataFrame) -> DataFrame:
     """Events whose payload summary is a string: ``summary`` (trimmed, lower-cased), ``label`` when known."""
     v = "__v"
-    parsed = log.select("event_id", J.parse("event_data").alias(v))
+    parsed = J.with_parsed(log.select("event_id", "event_data"), "event_data", v)
     rows = parsed.select(
         "event_id",
         J.member_string(v, "summary").alias("raw_summary"),

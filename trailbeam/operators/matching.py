@@ -55,7 +55,7 @@ def event_keys(log: DataFrame, paths: list[str] | None = None) -> DataFrame:
     key ``(kind, k1, k2)`` and, when ``paths`` is given, ``fields``: the payload text at each path.
     """
     v = "__payload"
-    parsed = log.withColumn(v, J.parse("event_data"))
+    parsed = J.with_parsed(log, "event_data", v)
     cols = {
         "addr": J.path_text(v, J.WORKSPACE_PATH),
         "framework": J.path_text(v, J.FRAMEWORK_PATH),

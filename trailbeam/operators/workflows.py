@@ -28,7 +28,7 @@ def build_workflow_history(log: DataFrame) -> DataFrame:
     trail = (
         log.where(F.col("correlation_id").isNotNull())
         .select("correlation_id", "timestamp", "event_id", "event_type", "event_data")
-        .withColumn(v, J.parse("event_data"))
+        .transform(lambda df: J.with_parsed(df, "event_data", v))
         .select(
             "correlation_id",
             "timestamp",
