@@ -248,12 +248,14 @@ def ingest_outcomes(
     floor: int | None = None,
     store_time=None,
     classified: DataFrame | None = None,
+    with_ids: bool = True,
 ) -> DataFrame:
     """One outcome per distinct message against ``log``, with the new log row for stored messages.
 
     Columns: position, ``outcome``, ``reason`` (free text for rejects), the log columns (set for stored rows,
     ``event_id`` lower-cased whenever it is a valid UUID) and ``event_date`` (UTC date of event time).
-    ``floor`` is the largest id already used; it is read from the log when not given.
+    ``floor`` is the largest id already used; it is read from the log when not given. ``with_ids=False`` skips
+    id assignment when only outcomes are needed (counters).
 
     Plan: messages are classified once; accepted ones feed the per-id winners table, which also carries the new
     id of every winning message; one left join brings winners back to all messages. Messages without an id to
@@ -266,8 +268,11 @@ def ingest_outcomes(
         classified = classify(raw)
     accepted = classified.where(F.col("stage").isNull())
     winners = _winners(accepted, log)
-    new_keys = assign_ids(winners.where(F.col("w.src") == 1).select("key"), floor_of(log, floor), key="key")
-    winners = winners.join(new_keys, "key", "left")
+    if with_ids:
+        new_keys = assign_ids(winners.where(F.col("w.src") == 1).select("key"), floor_of(log, floor), key="key")
+        winners = winners.join(new_keys, "key", "left")
+    else:
+        winners = winners.withColumn("id", F.lit(None).cast("long"))
     join_key = F.when(F.col("stage").isNull(), F.col("key")).otherwise(
         F.concat(F.lit("#"), F.col("msg_partition").cast("string"), F.lit(":"), F.col("msg_offset").cast("string"))
     )

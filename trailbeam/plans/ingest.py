@@ -72,10 +72,10 @@ def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return ops.classify(raw).checkpoint(eager=True), log
 
 
-def batch_outcomes(spark: SparkSession, folder: str, floor: int | None = None) -> DataFrame:
+def batch_outcomes(spark: SparkSession, folder: str, floor: int | None = None, with_ids: bool = True) -> DataFrame:
     """Batch outcomes of ingesting the folder's topic into its log."""
     classified, log = _classified(spark, folder)
-    return ops.ingest_outcomes(classified, log, floor=floor, classified=classified)
+    return ops.ingest_outcomes(classified, log, floor=floor, classified=classified, with_ids=with_ids)
 
 
 def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,12 +92,12 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Consumed, stored and error totals of ingesting the topic into the log."""
-    return ops.ingest_counts(batch_outcomes(spark, folder, floor=0))
+    return ops.ingest_counts(batch_outcomes(spark, folder, floor=0, with_ids=False))
 
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Error totals by type of ingesting the topic into the log."""
-    return ops.ingest_errors(batch_outcomes(spark, folder, floor=0))
+    return ops.ingest_errors(batch_outcomes(spark, folder, floor=0, with_ids=False))
 
 
 def _stream_into(spark: SparkSession, folder: str, store: LogStore, checkpoint: str, **source_options) -> str:
