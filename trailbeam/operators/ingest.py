@@ -209,13 +209,16 @@ def dedup_events(valid: DataFrame, log: DataFrame) -> DataFrame:
     return decided.select(*POSITION, F.col("key").alias("event_id"), "outcome")
 
 
-def assign_ids(new_events: DataFrame, floor: int, buckets: int = 64, key: str = "event_id") -> DataFrame:
+def assign_ids(new_events: DataFrame, floor: int, buckets: int | None = None, key: str = "event_id") -> DataFrame:
     """Give each new event a unique id above ``floor``; the same set of keys always gets the same ids.
 
-    Keys are hashed into ``buckets``; rows are numbered within their bucket and shifted by the sizes of earlier
+    Keys are hashed into ``buckets`` (by default the session's shuffle parallelism, so bucket size follows the
+    cluster's partition sizing); rows are numbered within their bucket and shifted by the sizes of earlier
     buckets. The offsets come from a window over the per-bucket counts, a table of at most ``buckets`` rows that
     is broadcast back; no window spans the events themselves.
     """
+    if buckets is None:
+        buckets = max(64, int(new_events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     with_bucket = new_events.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     counts = with_bucket.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
