@@ -211,20 +211,39 @@ def approx_daily_active_users(log: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     )
 
 
-def payload_size_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Payload length in characters per event type: approximate median and 95th percentile, exact maximum."""
+def nearest_rank_quantiles(values: DataFrame, group: str, value: str, targets: dict[str, float]) -> DataFrame:
+    """Per group, for each target q the value whose share of the group at or below it is closest to q.
+
+    Works on a histogram of distinct values per group (pre-aggregated map-side), so its size is bounded by the
+    number of distinct values, not rows. Exact, and unlike the smallest value reaching q it stays within the
+    tolerance when a block of tied values straddles q.
+    """
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = hist.select(
+        group,
+        value,
+        (F.sum("__n").over(running) / F.sum("__n").over(Window.partitionBy(group))).alias("__share"),
+    )
+    return shares.groupBy(group).agg(
+        *[
+            F.min(F.struct(F.abs(F.col("__share") - q).alias("d"), F.col(value).alias("v")))["v"].alias(name)
+            for name, q in targets.items()
+        ]
+    )
+
+
+def payload_size_quantiles(log: DataFrame) -> DataFrame:
+    """Payload length in characters per event type: median and 95th percentile by nearest rank, exact maximum."""
     sized = log.select("event_type", F.length("event_data").alias("n"))
-    q = F.percentile_approx("n", [0.5, 0.95], accuracy)
-    return (
-        sized.groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("event_count"), q.alias("q"), F.max("n").alias("max_chars"))
-        .select(
-            "event_type",
-            "event_count",
-            F.col("q")[0].cast("int").alias("p50_chars"),
-            F.col("q")[1].cast("int").alias("p95_chars"),
-            F.col("max_chars").cast("int").alias("max_chars"),
-        )
+    counts = sized.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"), F.max("n").alias("max_chars"))
+    q = nearest_rank_quantiles(sized, "event_type", "n", {"p50_chars": 0.5, "p95_chars": 0.95})
+    return counts.join(q, "event_type").select(
+        "event_type",
+        "event_count",
+        F.col("p50_chars").cast("int"),
+        F.col("p95_chars").cast("int"),
+        F.col("max_chars").cast("int"),
     )
 
 

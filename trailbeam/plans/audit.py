@@ -281,3 +281,33 @@ FROM audit_log GROUP BY ALL
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Store-lag percentiles per platform."""
     return ops.ingest_lag_quantiles(_log(spark, folder))
+
+
+PROJECT_PAYLOAD_SQL = """
+SELECT event_id,
+       json_extract_string(try_cast(event_data AS JSON), '$.workspace_id') AS workspace_id,
+       json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.framework') AS framework,
+       json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.region') AS region,
+       json_extract_string(try_cast(event_data AS JSON), '$.risk_context.change_severity') AS severity
+FROM audit_log
+"""
+
+FILTER_PAYLOAD_SQL = """
+SELECT * FROM (
+  SELECT event_id, "timestamp",
+         json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.framework') AS framework,
+         json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.region') AS region,
+         json_extract_string(try_cast(event_data AS JSON), '$.risk_context.change_severity') AS severity
+  FROM audit_log)
+WHERE framework = 'SOC2' AND region = 'EU' AND severity IN ('high', 'critical')
+"""
+
+SEVERITY_TREND_BY_FRAMEWORK_SQL = """
+SELECT CAST(date_trunc('week', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS week_start,
+       json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.framework') AS framework,
+       json_extract_string(try_cast(event_data AS JSON), '$.risk_context.change_severity') AS severity,
+       count(*) AS event_count
+FROM audit_log
+WHERE json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.framework') IS NOT NULL
+GROUP BY ALL
+"""
