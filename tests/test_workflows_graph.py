@@ -43,3 +43,45 @@ def test_rule_loop_detection(spark, sf001):
     want = brute.rule_loops(brute.load(sf001, "automation_rules"))
     got = {r["rule_id"]: (r["workspace_id"], r["cycle_size"]) for r in graph.rule_loop_detection(spark, sf001).collect()}
     assert got == want
+
+
+def test_record_and_reconcile(spark, sf001, log):
+    runs = brute.workflow_runs(log)
+    by_trigger = {v[0].lower(): (k, v) for k, v in runs.items()}
+    stored = {e["event_id"].lower() for e in log}
+    history = brute.load(sf001, "workflow_history")
+    merged = {r["workflow_id"]: r for r in workflows.record_workflow_runs(spark, sf001).collect()}
+    matched_triggers = set()
+    for h in history:
+        key = h["trigger_event_id"].lower()
+        got = merged[h["workflow_id"]]
+        if key in by_trigger and h["status"] not in ("completed", "failed"):
+            matched_triggers.add(key)
+            _, run = by_trigger[key]
+            assert (got["status"], got["error_message"]) == (run[3], run[6])
+        else:
+            if key in by_trigger:
+                matched_triggers.add(key)
+            assert got["status"] == h["status"]
+    inserted = {k for k, v in runs.items() if v[0].lower() not in {h["trigger_event_id"].lower() for h in history}}
+    assert inserted <= set(merged) and len(merged) == len(history) + len(inserted)
+
+    findings = {r["workflow_id"]: (r["finding"], r["derived_status"]) for r in workflows.reconcile_workflow_history(spark, sf001).collect()}
+    for h in history:
+        key = h["trigger_event_id"].lower()
+        if key not in stored:
+            want = ("missing_trigger", None)
+        elif key not in by_trigger:
+            want = ("no_run", None)
+        else:
+            status = by_trigger[key][1][3]
+            want = ("status_mismatch" if status != h["status"] else "ok", status)
+        assert findings[h["workflow_id"]] == want
+
+
+def test_scan_table_keeps_descriptions(spark, sf001):
+    from trailbeam.plans.workspaces import scan_table
+
+    df = scan_table(spark, sf001)
+    assert all(f.metadata.get("comment") and f.metadata.get("table_comment") for f in df.schema.fields)
+    assert [f.name for f in df.schema.fields][:3] == ["id", "workspace_id", "user_id"]
