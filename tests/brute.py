@@ -272,3 +272,108 @@ def rule_loops(rules: list[dict]) -> dict[int, tuple]:
                 comp = [o for o in reachable[r["id"]] if r["id"] in reachable[o]]
                 out[r["id"]] = (ws, len(comp))
     return out
+
+
+def _typed_ok(value, dtype: str) -> bool:
+    if value is None:
+        return True
+    if dtype == "string":
+        return isinstance(value, str)
+    if dtype == "array":
+        return isinstance(value, list)
+    if dtype == "boolean":
+        return isinstance(value, bool)
+    if dtype in ("int", "bigint"):
+        return isinstance(value, int) and not isinstance(value, bool)
+    if dtype == "timestamp":
+        import datetime as _dt
+
+        if not isinstance(value, str):
+            return False
+        try:
+            _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+            return True
+        except ValueError:
+            return False
+    return True
+
+
+def apply_changes(requests: list[dict], tables: dict[str, list[dict]], history: list[dict], specs) -> dict[int, str]:
+    """Sequential reference for ordered configuration changes: request_id -> applied / rejected."""
+    seen, reqs = set(), []
+    for r in requests:
+        if r["request_id"] not in seen:
+            seen.add(r["request_id"])
+            reqs.append(r)
+    reqs.sort(key=lambda r: (r["requested_at"], r["request_id"]))
+    blocked = {h["workspace_id"] for h in history if h["workspace_id"] is not None}
+    live = {name: {str(row["id"]): dict(row) for row in rows} for name, rows in tables.items()}
+    ws_keys = {row["workspace_id"] for row in tables["workspaces"]}
+    keys = {"platform_integrations": ("workspace_id", "platform"),
+            "event_subscriptions": ("workspace_id", "event_type", "platform"), "automation_rules": ()}
+    frozen = ("id", "workspace_id", "created_at")
+    out = {}
+
+    def static_ok(spec, data, is_insert, key_cols=()):
+        if not isinstance(data, dict):
+            data = {}
+        cols = {c.name: c for c in spec.columns}
+        if any(k not in cols for k in data):
+            return False
+        if not is_insert and any(k in data for k in frozen + tuple(key_cols)):
+            return False
+        for name, c in cols.items():
+            if name == "id":
+                continue
+            present = name in data
+            if not is_insert and not present:
+                continue
+            value = data.get(name)
+            if is_insert and not present and c.default is not None:
+                continue
+            dtype = "json" if c.json else c.dtype.simpleString().split("<")[0]
+            if present and not _typed_ok(value, dtype):
+                return False
+            if c.required and value is None:
+                return False
+            if c.max_length and isinstance(value, str) and len(value) > c.max_length:
+                return False
+        return True
+
+    for r in reqs:
+        table, op = r["target_table"], r["op"]
+        data = json.loads(r["row_data"]) if r["row_data"] else None
+        ok = False
+        if op in ("insert", "update", "delete") and table in live:
+            spec = specs[table]
+            if table == "workspaces":
+                key = data.get("workspace_id") if (op == "insert" and isinstance(data, dict)) else r["target_key"]
+                if op == "insert":
+                    ok = static_ok(spec, data, True) and key not in ws_keys
+                    if ok:
+                        ws_keys.add(key)
+                elif op == "update":
+                    ok = key in ws_keys and static_ok(spec, data, False)
+                else:
+                    ok = key in ws_keys and key not in blocked
+                    if ok:
+                        ws_keys.discard(key)
+                        for child in keys:
+                            live[child] = {i: row for i, row in live[child].items() if row["workspace_id"] != key}
+            else:
+                kc = keys[table]
+                if op == "insert":
+                    d = data if isinstance(data, dict) else {}
+                    ok = static_ok(spec, data, True) and d.get("workspace_id") in ws_keys
+                    if ok and kc:
+                        ok = not any(all(row.get(k) == d.get(k) for k in kc) for row in live[table].values())
+                    if ok:
+                        live[table][f"new-{r['request_id']}"] = dict(d)
+                elif op == "update":
+                    ok = r["target_key"] in live[table] and static_ok(spec, data, False, kc)
+                else:
+                    ok = r["target_key"] in live[table]
+                    if ok:
+                        del live[table][r["target_key"]]
+        out[r["request_id"]] = "applied" if ok else "rejected"
+    return out
