@@ -377,3 +377,32 @@ def apply_changes(requests: list[dict], tables: dict[str, list[dict]], history:
                         del live[table][r["target_key"]]
         out[r["request_id"]] = "applied" if ok else "rejected"
     return out
+
+
+def decode(messages: list[dict]) -> dict[tuple[int, int], tuple]:
+    """Envelope of every well-formed message: (event_id, event_version, event_type, platform, timestamp,
+    correlation_id, user_id, event_data, routed, reasons)."""
+    import datetime as _dt
+
+    out = {}
+    for m in messages:
+        pos = (m["msg_partition"], m["msg_offset"])
+        if pos in out:
+            continue
+        obj = parse_payload(m["value"])
+        if obj is None:
+            continue
+        s = lambda k: obj.get(k) if isinstance(obj.get(k), str) else None
+        ver = obj.get("event_version")
+        ver = ver if isinstance(ver, int) and not isinstance(ver, bool) and -2**31 <= ver < 2**31 else None
+        if "timestamp" not in obj:
+            when = m["msg_timestamp"]
+        elif isinstance(obj["timestamp"], str) and _ISO.match(obj["timestamp"]):
+            when = _dt.datetime.fromisoformat(obj["timestamp"].replace("Z", "+00:00"))
+        else:
+            when = None
+        et = s("event_type")
+        routed = et in REGISTERED
+        out[pos] = (s("event_id"), ver, et, s("platform"), when, s("correlation_id"), s("user_id"), m["value"],
+                    routed, _reasons(obj) if routed else None)
+    return out

@@ -58,3 +58,24 @@ def test_replay_turns_stored_into_duplicates(spark, sf001, expected):
     got = _outcomes(ingest.replay_event_stream(spark, sf001))
     want = {pos: ("duplicate" if o == "stored" else o, k) for pos, (o, k) in expected.items()}
     assert got == want
+
+
+def test_decode_route_validate_fields(spark, sf001):
+    import datetime as dt
+
+    want = brute.decode(brute.load(sf001, "event_messages"))
+
+    def norm_ts(x):
+        if x is None:
+            return None
+        return x.astimezone(dt.timezone.utc).replace(tzinfo=None) if x.tzinfo else x
+
+    got = {(r[0], r[1]): tuple(r)[2:] for r in ingest.decode_events(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for pos, row in got.items():
+        w = want[pos]
+        assert row[:4] == w[:4] and norm_ts(row[4]) == norm_ts(w[4]) and row[5:] == w[5:8], pos
+    routed = {(r[0], r[1]): (r["event_type"], r["routed"]) for r in ingest.route_event_types(spark, sf001).collect()}
+    assert routed == {p: (w[2], w[8]) for p, w in want.items()}
+    checked = {(r[0], r[1]): (r["valid"], list(r["reasons"])) for r in ingest.validate_events(spark, sf001).collect()}
+    assert checked == {p: (not w[9], w[9]) for p, w in want.items() if w[8]}
