@@ -299,7 +299,7 @@ def _typed_ok(value, dtype: str) -> bool:
 
 
 def apply_changes(requests: list[dict], tables: dict[str, list[dict]], history: list[dict], specs) -> dict[int, str]:
-    """Sequential reference for ordered configuration changes: request_id -> applied / rejected."""
+    """Sequential version of ordered configuration changes: request_id -> applied / rejected."""
     seen, reqs = set(), []
     for r in requests:
         if r["request_id"] not in seen:

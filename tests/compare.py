@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL over the same Parquet files."""
+"""Order-insensitive comparison of Spark results with equivalent DuckDB SQL over the same Parquet files."""
 
 from __future__ import annotations
 

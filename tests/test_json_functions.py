@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
 
+# Made-up message bodies for the test, including deliberately broken JSON.
 OBJECT_CASES = [
     ('{"a":1}', True),
     ('  {"a":1}  ', True),
