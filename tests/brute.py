@@ -406,3 +406,38 @@ def decode(messages: list[dict]) -> dict[tuple[int, int], tuple]:
         out[pos] = (s("event_id"), ver, et, s("platform"), when, s("correlation_id"), s("user_id"), m["value"],
                     routed, _reasons(obj) if routed else None)
     return out
+
+
+def update_workspaces(requests: list[dict], workspaces: list[dict], spec) -> dict[str, dict]:
+    """Workspaces after ordered updates: workspace_id -> row."""
+    rows = {w["workspace_id"]: dict(w) for w in workspaces}
+    seen, reqs = set(), []
+    for r in requests:
+        if r["request_id"] in seen or r["target_table"] != "workspaces" or r["op"] != "update":
+            continue
+        seen.add(r["request_id"])
+        reqs.append(r)
+    reqs.sort(key=lambda r: (r["requested_at"], r["request_id"]))
+    cols = {c.name: c for c in spec.columns}
+    for r in reqs:
+        key = r["target_key"]
+        data = json.loads(r["row_data"]) if r["row_data"] else {}
+        if key not in rows or not isinstance(data, dict):
+            continue
+        if any(k not in cols or k in ("id", "workspace_id", "created_at") for k in data):
+            continue
+        ok = True
+        for k, v in data.items():
+            c = cols[k]
+            dtype = "json" if c.json else c.dtype.simpleString().split("<")[0]
+            if not _typed_ok(v, dtype) or (c.required and v is None) or (
+                c.max_length and isinstance(v, str) and len(v) > c.max_length
+            ):
+                ok = False
+        if not ok:
+            continue
+        for k, v in data.items():
+            if k != "updated_at":
+                rows[key][k] = json.dumps(v) if cols[k].json and v is not None else v
+        rows[key]["updated_at"] = r["requested_at"]
+    return rows
