@@ -275,10 +275,10 @@ def hourly_volume_spikes(
         log.select("platform", utc_hour("timestamp").alias("hour_start"))
         .groupBy("platform", "hour_start")
         .agg(F.count(F.lit(1)).alias("event_count"))
-        .cache()
     )
-    # Two scalars (the first and last hour) go to the driver to build the dense hour grid.
-    bounds = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    # Two scalars (the first and last hour, from a scan of the timestamp column) go to the driver to build the
+    # dense hour grid.
+    bounds = log.agg(utc_hour(F.min("timestamp")).alias("lo"), utc_hour(F.max("timestamp")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return hourly.select(
             "platform", "hour_start", "event_count",
