@@ -137,7 +137,9 @@ def classify(raw: DataFrame) -> DataFrame:
         .when(~F.col("valid"), F.lit("invalid"))
     )
     key = F.when(F.col("well_formed") & is_uuid(F.col("event_id")), F.lower("event_id"))
-    return checked.withColumn("stage", stage).withColumn("key", key)
+    out = checked.withColumn("stage", stage).withColumn("key", key)
+    # Canonical payload of accepted messages, computed once here for every later comparison.
+    return out.withColumn("canon", F.when(F.col("stage").isNull(), J.canonical_payload("event_data", F.col("key"))))
 
 
 def id_range_filter(log: DataFrame, keys: DataFrame) -> DataFrame:
@@ -154,15 +156,20 @@ def id_range_filter(log: DataFrame, keys: DataFrame) -> DataFrame:
     return log.where((F.col("event_id") >= bounds["lo"].upper()) & (F.col("event_id") <= bounds["hi"]))
 
 
+def _canon(df: DataFrame) -> F.Column:
+    """The canonical payload column: taken from ``classify`` output, or computed when absent."""
+    if "canon" in df.columns:
+        return F.col("canon")
+    return J.canonical_payload("event_data", F.col("key")).alias("canon")
+
+
 def _winners(accepted: DataFrame, log: DataFrame) -> DataFrame:
     """Per lower-cased event_id: the winning candidate ``w`` (its stored row first, else the lowest position).
 
     A partial aggregation picks the winner before the shuffle, so an id repeated many times is reduced map-side.
     Only log rows whose id can match a batch id are read (see :func:`id_range_filter`).
     """
-    msgs = accepted.select(
-        "key", F.lit(1).alias("src"), *POSITION, J.canonical_payload("event_data", F.col("key")).alias("canon")
-    )
+    msgs = accepted.select("key", F.lit(1).alias("src"), *POSITION, _canon(accepted))
     keys = accepted.select("key").distinct()
     stored = (
         id_range_filter(log.select("event_id", "event_data"), keys)
@@ -189,7 +196,7 @@ def _decide(messages: DataFrame, winners: DataFrame) -> DataFrame:
         & (F.col("w.msg_partition") == F.col("msg_partition"))
         & (F.col("w.msg_offset") == F.col("msg_offset"))
     )
-    canon = J.canonical_payload("event_data", F.col("key"))
+    canon = F.col("canon")
     outcome = (
         F.when(is_winner, F.lit("new"))
         .when(canon == F.col("w.canon"), F.lit("duplicate"))
@@ -205,7 +212,7 @@ def dedup_events(valid: DataFrame, log: DataFrame) -> DataFrame:
     msg_offset)``. A repeat is a duplicate when its payload equals the winner's as a JSON value (member order,
     white space, number spelling and the case of event_id aside), else a conflict.
     """
-    decided = _decide(valid.select(*POSITION, "key", "event_data"), _winners(valid, log))
+    decided = _decide(valid.select(*POSITION, "key", "event_data", _canon(valid)), _winners(valid, log))
     return decided.select(*POSITION, F.col("key").alias("event_id"), "outcome")
 
 
@@ -287,7 +294,7 @@ def ingest_outcomes(
         & (F.col("w.msg_partition") == F.col("msg_partition"))
         & (F.col("w.msg_offset") == F.col("msg_offset"))
     )
-    canon = J.canonical_payload("event_data", F.col("key"))
+    canon = F.col("canon")
     outcome = F.coalesce(
         F.col("stage"),
         F.when(is_winner, F.lit("stored")).when(canon == F.col("w.canon"), F.lit("duplicate")).otherwise(
