@@ -7,6 +7,7 @@ table plus the batches the job publishes.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,8 +168,9 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, stop_after_batch:
     first = start_ingest(source(), store, checkpoint, on_batch_written=stop)
     try:
         first.awaitTermination()
-    except Exception:
-        pass
+    except StreamingQueryException as failure:
+        if "stopped after publishing batch" not in str(failure):
+            raise
     run_until_drained(lambda: start_ingest(source(), store, checkpoint))
     return store.outcomes(run_id_of(checkpoint)).select(*OUTCOME_COLUMNS)
 
