@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
 from trailbeam.functions.time import (
-    MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     floor_micros,
     iso_week_monday,
