@@ -7,6 +7,7 @@ and a lost executor recomputes one iteration, not the whole loop.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,15 @@ def causation_roots(log: DataFrame, max_rounds: int | None = None) -> DataFrame:
     length resolve in about log2(length) rounds. On a chain every distance from 1 to its length occurs, so a
     round that resolves nothing proves that all remaining events lie on or lead into cycles, and the loop stops.
     """
-    v = "__v"
-    nodes = log.select("event_id", F.lower("event_id").alias("key"), J.member_string(J.parse("event_data"), "causation_id").alias("cause"))
-    keys = nodes.groupBy("key").agg(F.min("event_id").alias("parent_id"))
-    with_parent = nodes.join(keys.withColumnRenamed("key", "__ck"), F.lower(nodes["cause"]) == F.col("__ck"), "left").select(
-        "event_id", "parent_id"
+    nodes = log.select(
+        "event_id",
+        F.lower("event_id").alias("key"),
+        J.member_string(J.parse("event_data"), "causation_id").alias("cause"),
     )
+    keys = nodes.groupBy("key").agg(F.min("event_id").alias("parent_id")).withColumnRenamed("key", "__ck")
+    with_parent = nodes.join(keys, F.lower(nodes["cause"]) == F.col("__ck"), "left").select("event_id", "parent_id")
     with_parent = _cut(with_parent)
-    resolved = with_parent.where(F.col("parent_id").isNull()).select(
+    roots = with_parent.where(F.col("parent_id").isNull()).select(
         "event_id", F.col("event_id").alias("root_event_id"), F.lit(0).alias("depth")
     )
     active = with_parent.where(F.col("parent_id").isNotNull()).select(
@@ -49,18 +51,19 @@ def causation_roots(log: DataFrame, max_rounds: int | None = None) -> DataFrame:
     active = _cut(active)
     total = active.count()
     bound = max_rounds if max_rounds is not None else math.ceil(math.log2(total + 1)) + 2
-    resolved = _cut(resolved)
+    # Resolved events are kept as one checkpointed part per round and never rewritten.
+    parts = [_cut(roots)]
     for _ in range(bound):
         if total == 0:
             break
+        resolved = reduce(DataFrame.unionByName, parts)
         hit = active.join(
             resolved.select(F.col("event_id").alias("target"), "root_event_id", F.col("depth").alias("d2")), "target"
         )
         newly = _cut(hit.select("event_id", "root_event_id", (F.col("dist") + F.col("d2")).alias("depth")))
-        n_new = newly.count()
-        if n_new == 0:
+        if newly.count() == 0:
             break
-        resolved = _cut(resolved.unionByName(newly))
+        parts.append(newly)
         still = active.join(newly.select("event_id"), "event_id", "left_anti")
         jumped = still.join(
             active.select(F.col("event_id").alias("target"), F.col("target").alias("t2"), F.col("dist").alias("d2")),
@@ -71,6 +74,7 @@ def causation_roots(log: DataFrame, max_rounds: int | None = None) -> DataFrame:
     unresolved = active.select(
         "event_id", F.lit(None).cast("string").alias("root_event_id"), F.lit(None).cast("int").alias("depth")
     )
+    resolved = reduce(DataFrame.unionByName, parts)
     return resolved.select("event_id", "root_event_id", F.col("depth").cast("int")).unionByName(unresolved)
 
 
