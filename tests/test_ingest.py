@@ -52,6 +52,9 @@ def test_resume_after_stop_equals_one_run(spark, sf001, expected):
     rows = got.collect()
     assert len(rows) == len(expected)
     assert _outcomes(got) == expected
+    ids = [r["id"] for r in rows if r["outcome"] == "stored"]
+    base_max = spark.read.parquet(f"{sf001}/audit_log.parquet").agg({"id": "max"}).first()[0]
+    assert len(ids) == len(set(ids)) and min(ids) > base_max
 
 
 def test_replay_turns_stored_into_duplicates(spark, sf001, expected):
