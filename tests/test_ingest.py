@@ -82,3 +82,13 @@ def test_decode_route_validate_fields(spark, sf001):
     assert routed == {p: (w[2], w[8]) for p, w in want.items()}
     checked = {(r[0], r[1]): (r["valid"], list(r["reasons"])) for r in ingest.validate_events(spark, sf001).collect()}
     assert checked == {p: (not w[9], w[9]) for p, w in want.items() if w[8]}
+
+
+def test_read_event_source_delivers_each_position_once(spark, sf001):
+    raw = brute.load(sf001, "event_messages")
+    want = {}
+    for m in raw:
+        want.setdefault((m["msg_partition"], m["msg_offset"]), (m["msg_key"], m["value"]))
+    got = ingest.read_event_source(spark, sf001).collect()
+    assert len(got) == len(want)
+    assert {(r["msg_partition"], r["msg_offset"]): (r["msg_key"], r["value"]) for r in got} == want

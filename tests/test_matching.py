@@ -47,3 +47,9 @@ def test_stamped_ids_are_uuid7_and_stable(spark, sf001):
     assert len(set(first.values())) == len(first)
     pattern = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-7[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     assert all(pattern.match(v) for v in first.values())
+
+
+def test_stamped_ids_differ_from_stored_ids(spark, sf001, tables):
+    stored = {e["event_id"].lower() for e in tables["audit_log"]}
+    stamped = {r["event_id"] for r in matching.stamp_event_ids(spark, sf001).collect()}
+    assert stamped and not (stamped & stored)
