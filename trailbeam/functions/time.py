@@ -17,14 +17,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_to(micros: Column, width: int) -> Column:
+    """``micros`` rounded down to a multiple of ``width``, in exact integer arithmetic (also before 1970)."""
+    return micros - F.pmod(micros, F.lit(width).cast("long"))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+    days = (_floor_to(F.unix_micros(_col(ts)), MICROS_PER_DAY) / MICROS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def floor_micros(ts: Column | str, width_micros: int) -> Column:
     """Start of the fixed-width UTC bucket holding the timestamp (an hour, 30 minutes, ...)."""
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / width_micros) * width_micros)
+    return F.timestamp_micros(_floor_to(F.unix_micros(_col(ts)), width_micros))
 
 
 def utc_hour(ts: Column | str) -> Column:
