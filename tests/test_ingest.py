@@ -92,3 +92,15 @@ def test_read_event_source_delivers_each_position_once(spark, sf001):
     got = ingest.read_event_source(spark, sf001).collect()
     assert len(got) == len(want)
     assert {(r["msg_partition"], r["msg_offset"]): (r["msg_key"], r["value"]) for r in got} == want
+
+
+def test_quarantine_report_totals(spark, sf001, expected):
+    from collections import Counter
+
+    rows = ingest.quarantine_report(spark, sf001).collect()
+    totals = Counter()
+    for r in rows:
+        totals[r["outcome"]] += r["messages"]
+    want = Counter(o for o, _ in expected.values())
+    del want["stored"]
+    assert totals == want

@@ -53,3 +53,27 @@ def test_stamped_ids_differ_from_stored_ids(spark, sf001, tables):
     stored = {e["event_id"].lower() for e in tables["audit_log"]}
     stamped = {r["event_id"] for r in matching.stamp_event_ids(spark, sf001).collect()}
     assert stamped and not (stamped & stored)
+
+
+def test_action_backlog(spark, sf001, tables, pairs):
+    from collections import Counter
+
+    firings = brute.match_rules(pairs, tables["automation_rules"])
+    planned = brute.plan_actions(firings, tables["automation_rules"], tables["platform_integrations"])
+    events = {e["event_id"]: e for e in tables["audit_log"]}
+    by_trail = {}
+    for e in tables["audit_log"]:
+        if e["correlation_id"] is not None:
+            by_trail.setdefault(e["correlation_id"], []).append(e)
+    want_planned, want_pending = Counter(), Counter()
+    for trigger, ws, _, _, action_type, action_platform in planned:
+        t = events[trigger]
+        want_planned[(ws, action_platform)] += 1
+        followed = any(
+            x["event_type"] == action_type and x["platform"] == action_platform and x["timestamp"] > t["timestamp"]
+            for x in by_trail.get(t["correlation_id"], [])
+        )
+        if not followed:
+            want_pending[(ws, action_platform)] += 1
+    got = {(r[0], r[1]): (r["planned"], r["pending"]) for r in matching.workspace_action_backlog(spark, sf001).collect()}
+    assert got == {k: (v, want_pending[k]) for k, v in want_planned.items()}

@@ -402,3 +402,12 @@ def redelivery_summary(raw: DataFrame) -> DataFrame:
         (F.col("landed_rows") - F.col("messages")).alias("redelivered_rows"),
         F.coalesce("retried_messages", F.lit(0)).cast("long").alias("retried_messages"),
     )
+
+
+def quarantine_report(outcomes: DataFrame) -> DataFrame:
+    """Rejected messages per outcome, reason and UTC day of the message's event time (NULL when unknown)."""
+    return (
+        outcomes.where(F.col("outcome") != "stored")
+        .groupBy("outcome", "reason", "event_date")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

@@ -294,3 +294,32 @@ def subscription_delivery_counts(deliveries: DataFrame) -> DataFrame:
 def critical_alerts(pairs: DataFrame) -> DataFrame:
     """Matched pairs whose payload severity is exactly ``critical``."""
     return pairs.where(F.col("severity") == "critical").select("event_id", "workspace_id", "event_type", "timestamp")
+
+
+def action_backlog(actions: DataFrame, log: DataFrame) -> DataFrame:
+    """Per workspace and action platform: planned actions, and those not yet followed in their trail.
+
+    An action counts as followed when the trigger's trail (correlation id) holds an event of the action's type on
+    the action's platform stored after the trigger. Actions of triggers without a trail are never followed. The
+    check is an anti join on (trail, type, platform) with a time condition, so no trail is paired with itself
+    whole.
+    """
+    later = log.where(F.col("correlation_id").isNotNull()).select(
+        F.col("correlation_id").alias("__trail"),
+        F.col("event_type").alias("__type"),
+        F.col("platform").alias("__platform"),
+        F.col("timestamp").alias("__ts"),
+    )
+    cond = (
+        (F.col("correlation_id") == F.col("__trail"))
+        & (F.col("action_type") == F.col("__type"))
+        & (F.col("action_platform") == F.col("__platform"))
+        & (F.col("__ts") > F.col("timestamp"))
+    )
+    pending = actions.join(later, cond, "left_anti").groupBy("workspace_id", "action_platform").agg(
+        F.count(F.lit(1)).alias("pending")
+    )
+    planned = actions.groupBy("workspace_id", "action_platform").agg(F.count(F.lit(1)).alias("planned"))
+    return planned.join(pending, ["workspace_id", "action_platform"], "left").select(
+        "workspace_id", "action_platform", "planned", F.coalesce("pending", F.lit(0).cast("long")).alias("pending")
+    )

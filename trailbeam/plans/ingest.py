@@ -192,3 +192,8 @@ SELECT msg_partition, landed_rows, messages, landed_rows - messages AS redeliver
        CAST(coalesce(retried, 0) AS BIGINT) AS retried_messages
 FROM landed LEFT JOIN retries USING (msg_partition)
 """
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What ingesting the topic would quarantine, by outcome, reason and event day."""
+    return ops.quarantine_report(batch_outcomes(spark, folder, floor=0, with_ids=False))

@@ -165,3 +165,10 @@ def subscription_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily deliveries per subscription."""
     ctx = match_context(spark, folder)
     return ops.subscription_delivery_counts(ops.match_subscriptions(ctx["pairs"], ctx["subs"]))
+
+
+def workspace_action_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned actions per workspace and platform, and how many are not yet followed in their trail."""
+    ctx = match_context(spark, folder)
+    planned = ops.plan_actions(ops.match_rules(ctx["pairs"], ctx["rules"]), ops.rule_actions(ctx["rules"], ctx["ints"]))
+    return ops.action_backlog(planned, ctx["log"])
