@@ -47,3 +47,23 @@ def test_hot_user_numbering_and_sessions(spark):
     norm = lambda t: t.replace(tzinfo=None) if t.tzinfo is None else t.astimezone(UTC).replace(tzinfo=None)
     got_sessions = {(r[0], norm(r[1]), norm(r[2]), r[3]) for r in audit.user_sessions(df).collect()}
     assert got_sessions == {(u, norm(a), norm(b), n) for u, a, b, n in want_sessions}
+
+
+def test_hot_workspace_rule_ranks(spark):
+    from trailbeam.operators.workspaces import rules_by_priority
+
+    random.seed(3)
+    now = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [
+        (i, "hot" if i % 3 else f"w{i % 7}", "r", "T", "{}", "[]", True, random.choice([None, 0, 1, 5, -2]), now, now)
+        for i in range(1, 20000)
+    ]
+    df = spark.createDataFrame(rows, TABLES["automation_rules"].schema)
+    got = {r["id"]: r["rank"] for r in rules_by_priority(df, event_type="T").collect()}
+    want, by_ws = {}, {}
+    for r in rows:
+        by_ws.setdefault(r[1], []).append(r)
+    for rs in by_ws.values():
+        rs.sort(key=lambda r: (r[7] is None, -(r[7] or 0), r[0]))
+        want.update({r[0]: n for n, r in enumerate(rs, 1)})
+    assert got == want

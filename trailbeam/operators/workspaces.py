@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailbeam.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_literal
+from trailbeam.operators.ordering import number_in_buckets
+
+# Rules per ranking bucket within one priority of one workspace.
+RANK_BLOCK = 4096
 
 
 def find_workspaces(
@@ -132,8 +136,16 @@ def rules_by_priority(
     for column, value in (("workspace_id", workspace_id), ("event_type", event_type), ("enabled", enabled)):
         if value is not None:
             out = out.filter(F.col(column) == F.lit(value))
-    w = Window.partitionBy("workspace_id").orderBy(F.desc_nulls_last("priority"), F.asc("id"))
-    return out.select("id", "workspace_id", "rule_name", "priority", F.row_number().over(w).cast("int").alias("rank"))
+    # Buckets follow the ranking order (non-null priorities first, higher first, then blocks of ids), so a
+    # workspace with very many rules is ranked across many tasks.
+    bucket = F.struct(
+        F.col("priority").isNull().alias("no_priority"),
+        (-F.col("priority")).alias("neg_priority"),
+        F.floor(F.col("id") / RANK_BLOCK).alias("block"),
+    )
+    order = [F.desc_nulls_last("priority"), F.asc("id")]
+    ranked = number_in_buckets(out.select("id", "workspace_id", "rule_name", "priority"), "workspace_id", bucket, order, "rank")
+    return ranked.select("id", "workspace_id", "rule_name", "priority", F.col("rank").cast("int"))
 
 
 def latest_workflows(history: DataFrame, n: int = 20) -> DataFrame:
