@@ -49,3 +49,16 @@ def test_quantile_ranks(spark, sf001):
         assert r["runs"] == len(v)
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             assert _rank_ok(v, round(r[name], 6), q)
+
+
+def test_all_null_group_estimates_zero(spark):
+    import datetime as dt
+
+    from trailbeam.operators import audit as ops
+    from trailbeam.sources.tables import TABLES
+
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, f"e{i}", 1, "LawFetched", "scan", when, None, None, "{}", when) for i in range(5)]
+    df = spark.createDataFrame(rows, TABLES["audit_log"].schema)
+    assert ops.approx_daily_active_users(df).first()["active_users"] == 0
+    assert ops.approx_workflows_per_day(df).first()["workflow_count"] == 0

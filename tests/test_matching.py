@@ -77,3 +77,20 @@ def test_action_backlog(spark, sf001, tables, pairs):
             want_pending[(ws, action_platform)] += 1
     got = {(r[0], r[1]): (r["planned"], r["pending"]) for r in matching.workspace_action_backlog(spark, sf001).collect()}
     assert got == {k: (v, want_pending[k]) for k, v in want_planned.items()}
+
+
+def test_published_action_events(spark, sf001, tables):
+    import json
+
+    events = {e["event_id"]: e for e in tables["audit_log"]}
+    rows = matching.publish_action_events(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        value = json.loads(r["value"])
+        trigger = events[r["trigger_event_id"]]
+        assert value["event_id"] == r["event_id"] and value["event_version"] == 1
+        assert value["causation_id"] == r["trigger_event_id"] and value["rule_id"] == r["rule_id"]
+        assert (value["event_type"], value["platform"], value["workspace_id"]) == (r["event_type"], r["platform"], r["workspace_id"])
+        assert r["msg_key"] == r["correlation_id"] == trigger["correlation_id"]
+        assert ("correlation_id" in value) == (trigger["correlation_id"] is not None)
+        assert value["timestamp"].endswith("Z")

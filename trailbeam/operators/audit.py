@@ -29,8 +29,9 @@ PLATFORMS = ("scraper", "code", "scan", "review")
 
 # Relative accuracy for approximate quantiles: 1 / 10,000 keeps every answer's rank within 0.01% of its target.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation for approximate distinct counts (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Sketch size for approximate distinct counts: DataSketches HLL with 2^14 buckets (about 0.8% standard error).
+# Small groups stay in the sketch's exact coupon lists, so they are not subject to register collisions.
+DISTINCT_LG_K = 14
 
 
 def with_payload(log: DataFrame, **paths: str) -> DataFrame:
@@ -54,14 +55,19 @@ def event_statistics(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_workflows_per_day(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """:func:`event_statistics` with a HyperLogLog estimate of distinct workflows: one pass, no distinct shuffle."""
+def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values (a mergeable HLL sketch per group; partial aggregation)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_workflows_per_day(log: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """:func:`event_statistics` with a sketch estimate of distinct workflows: one pass, no distinct shuffle."""
     return (
         log.select("platform", "event_type", utc_date("timestamp").alias("event_date"), "correlation_id")
         .groupBy("platform", "event_type", "event_date")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.approx_count_distinct("correlation_id", rsd).alias("workflow_count"),
+            approx_distinct("correlation_id", lg_k).alias("workflow_count"),
         )
     )
 
@@ -201,12 +207,12 @@ def daily_active_users(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """:func:`daily_active_users` with a HyperLogLog estimate of distinct users."""
+def approx_daily_active_users(log: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """:func:`daily_active_users` with a sketch estimate of distinct users."""
     return (
         log.select(utc_date("timestamp").alias("event_date"), "platform", "user_id")
         .groupBy("event_date", "platform")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("active_users"), F.count(F.lit(1)).alias("event_count"))
+        .agg(approx_distinct("user_id", lg_k).alias("active_users"), F.count(F.lit(1)).alias("event_count"))
     )
 
 
