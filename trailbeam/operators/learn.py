@@ -98,7 +98,11 @@ def workflow_failure_risk(history: DataFrame, log: DataFrame) -> DataFrame:
     cats = list(FEATURES) + ["type_severity"]
     train = examples.where(F.col("label").isNotNull() & ~held_out("workflow_id"))
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"))
+    stages.append(
+        OneHotEncoder(
+            inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"
+        )
+    )
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
     model = Pipeline(stages=stages).fit(train)

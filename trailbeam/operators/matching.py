@@ -265,7 +265,11 @@ def framework_region_exposure(log: DataFrame, ws: DataFrame) -> DataFrame:
     )
     exposed = (
         ws.where(F.col("active"))
-        .select("workspace_id", F.explode(F.array_distinct("frameworks")).alias("framework"), F.col("jurisdiction").alias("region"))
+        .select(
+            "workspace_id",
+            F.explode(F.array_distinct("frameworks")).alias("framework"),
+            F.col("jurisdiction").alias("region"),
+        )
         .groupBy("framework", "region")
         .agg(F.count(F.lit(1)).alias("exposed_workspaces"))
     )

@@ -130,7 +130,9 @@ def reconcile_workflow_history(log: DataFrame, derived: DataFrame, history: Data
     """Classify every recorded run: missing_trigger, no_run, status_mismatch or ok."""
     ids = log.select(F.lower("event_id").alias("__key")).distinct().withColumn("__found", F.lit(True))
     runs = derived.select(F.lower("trigger_event_id").alias("__key"), F.col("status").alias("derived_status"))
-    rec = history.select("workflow_id", F.col("status").alias("recorded_status"), F.lower("trigger_event_id").alias("__key"))
+    rec = history.select(
+        "workflow_id", F.col("status").alias("recorded_status"), F.lower("trigger_event_id").alias("__key")
+    )
     joined = rec.join(ids, "__key", "left").join(runs, "__key", "left")
     finding = (
         F.when(F.col("__found").isNull(), F.lit("missing_trigger"))

@@ -105,7 +105,9 @@ def active_workspaces_summary(ws: DataFrame, integrations: DataFrame, subs: Data
         .agg(F.countDistinct("platform").alias("active_integrations"))
     )
     sub_types = (
-        subs.where(F.col("enabled")).groupBy("workspace_id").agg(F.countDistinct("event_type").alias("active_subscriptions"))
+        subs.where(F.col("enabled"))
+        .groupBy("workspace_id")
+        .agg(F.countDistinct("event_type").alias("active_subscriptions"))
     )
     return (
         ws.where(F.col("active"))
@@ -144,7 +146,8 @@ def rules_by_priority(
         F.floor(F.col("id") / RANK_BLOCK).alias("block"),
     )
     order = [F.desc_nulls_last("priority"), F.asc("id")]
-    ranked = number_in_buckets(out.select("id", "workspace_id", "rule_name", "priority"), "workspace_id", bucket, order, "rank")
+    rows = out.select("id", "workspace_id", "rule_name", "priority")
+    ranked = number_in_buckets(rows, "workspace_id", bucket, order, "rank")
     return ranked.select("id", "workspace_id", "rule_name", "priority", F.col("rank").cast("int"))
 
 

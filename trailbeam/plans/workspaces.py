@@ -31,7 +31,8 @@ SELECT id, workspace_id, user_id, name, frameworks, jurisdiction, modules, githu
 def find_workspaces(spark: SparkSession, folder: str) -> DataFrame:
     """Active workspaces in the EU."""
     (ws,) = _read(spark, folder, "workspaces")
-    return ops.find_workspaces(ws, active=True, jurisdiction="EU").select("workspace_id", "user_id", "name", "jurisdiction")
+    selected = ops.find_workspaces(ws, active=True, jurisdiction="EU")
+    return selected.select("workspace_id", "user_id", "name", "jurisdiction")
 
 
 FIND_WORKSPACES_SQL = """
@@ -54,7 +55,8 @@ FROM workspaces WHERE list_contains(frameworks, 'SOC2') OR list_contains(framewo
 def find_integrations(spark: SparkSession, folder: str) -> DataFrame:
     """Enabled integrations of the scan platform."""
     (ints,) = _read(spark, folder, "platform_integrations")
-    return ops.find_integrations(ints, platform="scan", enabled=True).select("id", "workspace_id", "platform", "last_sync")
+    selected = ops.find_integrations(ints, platform="scan", enabled=True)
+    return selected.select("id", "workspace_id", "platform", "last_sync")
 
 
 FIND_INTEGRATIONS_SQL = """
@@ -80,7 +82,13 @@ def find_workflows(spark: SparkSession, folder: str) -> DataFrame:
     """Failed workflow runs."""
     (history,) = _read(spark, folder, "workflow_history")
     return ops.find_workflows(history, status="failed").select(
-        "workflow_id", "workspace_id", "workflow_type", "trigger_event_id", "started_at", "completed_at", "error_message"
+        "workflow_id",
+        "workspace_id",
+        "workflow_type",
+        "trigger_event_id",
+        "started_at",
+        "completed_at",
+        "error_message",
     )
 
 
@@ -141,7 +149,8 @@ def owner_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OWNER_ROLLUP_SQL = """
-WITH f AS (SELECT user_id, list_sort(list_distinct(flatten(list(frameworks)))) AS frameworks FROM workspaces GROUP BY user_id)
+WITH f AS (SELECT user_id, list_sort(list_distinct(flatten(list(frameworks)))) AS frameworks
+           FROM workspaces GROUP BY user_id)
 SELECT w.user_id, count(*) AS workspace_count, count(*) FILTER (WHERE active) AS active_count,
        any_value(f.frameworks) AS frameworks, list_sort(list_distinct(list(jurisdiction))) AS jurisdictions
 FROM workspaces w JOIN f USING (user_id) GROUP BY w.user_id

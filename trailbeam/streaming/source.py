@@ -34,7 +34,9 @@ def deliver_once(source: DataFrame, target: str, checkpoint: str, available_now:
         batch = cached
         try:
             if exists(target):
-                bounds = batch.groupBy("msg_partition").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
+                bounds = batch.groupBy("msg_partition").agg(
+                    F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")
+                )
                 seen = (
                     spark.read.schema(EVENT_MESSAGES.schema).parquet(target)
                     .join(F.broadcast(bounds), "msg_partition")
