@@ -43,11 +43,11 @@ def item_sketches(items: DataFrame, containment: float) -> DataFrame:
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
-    """Pairs ``doc_id, item_id, containment`` of documents and the items they contain to at least that share.
+    """Documents and the items they contain to at least that share: ``doc_id, text_key, item_id, containment``.
 
     Case and punctuation do not count. An item of fewer than five words matches only a document of exactly those
-    words. Null and wordless texts match nothing. Rows with equal ``doc_id`` or ``item_id`` count as one text each
-    way round: the pair is given once, with its highest share. Items are grouped by id and text.
+    words. Null and wordless texts match nothing. ``text_key`` is the text's hash, which tells documents with equal or
+    null ids apart; rows equal in both count as one. An item id that stands for several texts gives its highest share.
     """
     sketches = stored(item_sketches(items, containment), "benchmark-sketches")
     kept = sketches.select(F.explode("kept").alias("hash")).distinct()
@@ -73,6 +73,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, containment: float = 0.8)
         .agg(F.count(F.lit(1)).alias("found"))
         .withColumn("containment", F.col("found") / F.col("n_shingles"))
         .where(F.col("containment") >= containment)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "text_key", "item_id")
         .agg(F.max("containment").alias("containment"))
     )
+
+
+def drop_leaks(documents: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
+    """The documents that contain no item to at least that share, with all their columns."""
+    leaks = stored(find_leaks(documents, items, containment).select("doc_id", "text_key").distinct(), "leaks")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.xxhash64("d.text") == F.col("l.text_key"))
+    return documents.alias("d").join(leaks.alias("l"), same_row, "left_anti")

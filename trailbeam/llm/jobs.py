@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailbeam.llm import decontamination, fingerprints, mixing, sharding, simhash, tokens
+from trailbeam.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    licences,
+    mixing,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    tokens,
+)
 from trailbeam.llm.tables import read_table, stored
 from trailbeam.llm.text import word_count
 from trailbeam.session import job_dir
@@ -16,6 +27,7 @@ SHARDS = 40
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
 END_OF_DOCUMENT = 2
+LEAST_QUALITY = 0.5
 
 
 def word_tokenizer() -> str:
@@ -30,7 +42,8 @@ def mix_weight() -> Column:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain at least four fifths of a benchmark item, with the item and the share."""
-    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    leaks = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "item_id", "containment")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +127,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, distance=3)
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +135,51 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     output = job_dir(spark, "tokens")
     tokens.write_tokens(read_table(spark, folder, "documents"), output, word_tokenizer(), END_OF_DOCUMENT)
     return tokens.token_spans(tokens.read_tokens(spark, output))
+
+
+def good_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents; good ones are of high quality and not toxic."""
+    return read_table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    model = quality.learn_quality(documents, good_labels(spark, folder))
+    return quality.score_quality(documents, model).select(
+        "doc_id", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep")
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by filters learned from two thirds of the documents; the others are held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    filters = language.learn_filters(documents.where(~held_out))
+    found = language.identify(documents.select("doc_id", "text", held_out.alias("held_out")), filters)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.scan_licences(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of those that strict patterns give."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = {f"n_{kind}": _count_kind(base, kind) for kind in personal_data.KINDS}
+    return personal_data.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def _count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailbeam.llm.tables import stored
+
 BITS_PER_LEVEL = 12
 LEVELS = 4
 
@@ -109,3 +111,11 @@ def times_taken(documents: DataFrame, plan: DataFrame, key: str = "doc_id", outp
         .withColumn(output, F.coalesce(taken, F.lit(0)))
         .drop("__of", "__repeats", "__cut")
     )
+
+
+def draw_mix(documents: DataFrame, sizes: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:
+    """The mixed documents with all their columns; a document taken twice is there twice."""
+    plan = stored(mixing_plan(sizes, weight, share, max_repeats), "mix-plan")
+    taken = times_taken(documents, plan, output="__taken")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("__taken")))
+    return taken.where("__taken > 0").withColumn("__copy", copies).select(*documents.columns)

@@ -16,7 +16,7 @@ from math import ceil, comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -240,14 +240,17 @@ def _flips(width: int, distance: int) -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for k in range(distance + 1) for bits in combinations(range(width), k)])
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """Give each row of ``doc_id, text`` its fingerprint and group: ``doc_id, fingerprint, component_id``.
+def near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, distance: int = 3, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Give each row of ``doc_id, text`` its group: ``doc_id, fingerprint, component_id, root`` and the carried columns.
 
     Fingerprints link at ``distance`` or fewer differing bits, and a group is all that links reach. ``component_id``
     is the smallest ``doc_id`` of the group. Null, empty and wordless texts share fingerprint 0 and link like others.
-    Null ids stay null and do not name a group unless it has no other id. An empty table gives no rows.
+    Null ids stay null and do not name a group unless it has no other id. ``root`` is a fingerprint that names the group
+    whatever its ids are. An empty table gives no rows.
     """
-    rows = stored(with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
+    rows = stored(with_fingerprint(documents.select("doc_id", "text", *carry), shingle_words).drop("text"), "fingerprints")
     prints = stored(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "distinct-prints"
     )
@@ -259,8 +262,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int
         grouped.where("n > 1 or root is not null")  # all other documents are alone
         .select("fingerprint", "first_id", root)
         .join(heads, "root", "left")
-        .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+        .select("fingerprint", "root", F.coalesce("component_id", "first_id").alias("component_id"))
     )
     return rows.join(stored(groups, "print-groups"), "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "fingerprint",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
+        *carry,
     )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """Keep one document of each group, the one with the smallest id, with all its columns.
+
+    Rows with equal or null ids are told apart by their text, and of rows equal in both one stays.
+    """
+    keys = ("__row", "__text")
+    keyed = documents.withColumns({"__row": F.xxhash64("doc_id", "text"), "__text": F.xxhash64("text")})
+    groups = near_duplicates(keyed, shingle_words, distance, keys)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *keys)).alias("first")
+    kept = stored(groups.groupBy("root").agg(first).select("first.__row", "first.__text"), "kept-documents")
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("__row"))
+    return keyed.join(kept, [*keys], "left_semi").withColumn("__copy", copy).where("__copy = 1").select(*documents.columns)
