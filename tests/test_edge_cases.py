@@ -1,4 +1,4 @@
-"""Edge cases on small tables built here (all rows are made up for the tests)."""
+"""Edge cases on small tables built here: made-up rows, and three common sample workspaces."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from tests import brute
 from trailbeam.operators import audit, config, ingest, matching, workflows
-from trailbeam.sources.tables import TABLES
+from trailbeam.plans import workspaces as workspace_jobs
+from trailbeam.sources.tables import EVENT_MESSAGES, TABLES
 
 UTC = dt.timezone.utc
 
@@ -181,3 +183,39 @@ def test_empty_inputs_keep_schemas(spark):
     assert audit.event_statistics(empty_log).columns == ["platform", "event_type", "event_date", "event_count", "workflow_count"]
     assert audit.event_statistics(empty_log).count() == 0
     assert audit.user_sessions(empty_log).count() == 0
+
+
+def test_strict_message_fields(spark):
+    """Made-up messages: a decimal version, and an id and a time that end in a line break."""
+    good = {
+        "event_id": "0190c0de-0000-7000-8000-000000000001",
+        "event_type": "LawFetched",
+        "event_version": 1,
+        "platform": "scraper",
+        "timestamp": "2024-03-10T10:00:00Z",
+    }
+    bodies = [json.dumps(good)] + [
+        json.dumps(good | {"event_id": good["event_id"] + "\n"}),
+        json.dumps(good | {"timestamp": good["timestamp"] + "\n"}),
+        json.dumps(good).replace('"event_version": 1', '"event_version": 1.0'),
+    ]
+    rows = [(0, offset, None, body, dt.datetime(2024, 3, 10)) for offset, body in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, EVENT_MESSAGES.schema)
+    reasons = {row["msg_offset"]: row["reasons"] for row in ingest.validate_events(ingest.decode_events(messages)).collect()}
+    assert not reasons[0] and all(reasons[offset] for offset in (1, 2, 3))
+
+
+def test_active_workspaces_summary_counts(spark, sf0001):
+    tables = {name: brute.load(sf0001, name) for name in ("workspaces", "platform_integrations", "event_subscriptions")}
+    expected = {
+        ws["workspace_id"]: (
+            len(ws["modules"]),
+            len({i["platform"] for i in tables["platform_integrations"] if i["enabled"] and i["workspace_id"] == ws["workspace_id"]}),
+            len({s["event_type"] for s in tables["event_subscriptions"] if s["enabled"] and s["workspace_id"] == ws["workspace_id"]}),
+        )
+        for ws in tables["workspaces"]
+        if ws["active"]
+    }
+    rows = workspace_jobs.active_workspaces_summary(spark, sf0001).collect()
+    assert len(rows) == len(expected)
+    assert {r["workspace_id"]: (r["module_count"], r["active_integrations"], r["active_subscriptions"]) for r in rows} == expected

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests import brute
+from trailbeam.operators import workflows as ops
 from trailbeam.plans import graph, workflows
+from trailbeam.sources.tables import read_tables
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +87,15 @@ def test_scan_table_keeps_descriptions(spark, sf001):
     df = scan_table(spark, sf001)
     assert all(f.metadata.get("comment") and f.metadata.get("table_comment") for f in df.schema.fields)
     assert [f.name for f in df.schema.fields][:3] == ["id", "workspace_id", "user_id"]
+
+
+def test_recording_keeps_every_column_and_settles(spark, sf0001):
+    log, history = read_tables(spark, sf0001, "audit_log", "workflow_history")
+    runs = ops.build_workflow_history(log)
+    merged = ops.record_workflow_runs(runs, history).checkpoint()
+    assert merged.columns == history.columns
+    kept = ["id", "workflow_id", "steps", "result", "started_at", "created_at"]
+    assert history.select(*kept).exceptAll(merged.select(*kept)).count() == 0
+    assert merged.where("id is null or steps is null or created_at is null").count() == 0
+    assert merged.select("id").distinct().count() == merged.count() > history.count()
+    assert ops.record_workflow_runs(runs, merged).exceptAll(merged).count() == 0

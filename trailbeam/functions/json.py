@@ -77,8 +77,7 @@ def member_string(variant: Column | str, dotted: str) -> Column:
 
 def member_integer(variant: Column | str, dotted: str) -> Column:
     """The member's value as INT when it is a JSON integer that fits, else NULL (a quoted number gives NULL)."""
-    t = member_type(variant, dotted)
-    is_int = t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    is_int = member_type(variant, dotted).isin(*_INTEGER_TYPES)  # 1.0 is a decimal
     return F.when(is_int, F.try_variant_get(_col(variant), json_path(dotted), "int"))
 
 

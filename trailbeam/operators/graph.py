@@ -22,7 +22,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def causation_roots(log: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def causation_roots(log: DataFrame) -> DataFrame:
     """Each event's root cause and the number of parent steps to it.
 
     An event's parent is the stored event whose event_id equals its payload ``causation_id`` ignoring case (a
@@ -50,7 +50,7 @@ def causation_roots(log: DataFrame, max_rounds: int | None = None) -> DataFrame:
     )
     active = _cut(active)
     total = active.count()
-    bound = max_rounds if max_rounds is not None else math.ceil(math.log2(total + 1)) + 2
+    bound = math.ceil(math.log2(total + 1)) + 2
     # Resolved events are kept as one checkpointed part per round and never rewritten.
     parts = [_cut(roots)]
     for _ in range(bound):

@@ -48,7 +48,7 @@ OUTCOMES = ("malformed", "unrouted", "invalid", "duplicate", "conflict", "stored
 STORAGE_ERRORS = ("invalid", "duplicate", "conflict")
 
 # ISO-8601 date-time with a Z or +hh:mm offset, as published on the wire.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 PLATFORM_MAX = 50
 ID_MAX = 255

@@ -109,21 +109,24 @@ def record_workflow_runs(derived: DataFrame, history: DataFrame) -> DataFrame:
         F.lower("trigger_event_id").alias("__key"),
         *[F.col(c).alias(f"d_{c}") for c in RUN_COLUMNS],
     )
-    recorded = history.select(*RUN_COLUMNS).withColumn("__key", F.lower("trigger_event_id"))
-    matched = recorded.join(d, "__key", "left")
+    recorded = history.withColumn("__key", F.lower("trigger_event_id"))
     open_run = ~F.col("status").isin(*FINISHED) & F.col("d_workflow_id").isNotNull()
-    updated = matched.select(
+    updated = recorded.join(d, "__key", "left").select(
         *[
             F.when(open_run, F.col(f"d_{c}")).otherwise(F.col(c)).alias(c)
             if c in ("status", "completed_at", "error_message")
             else F.col(c)
-            for c in RUN_COLUMNS
+            for c in history.columns
         ]
     )
     inserted = d.join(recorded.select("__key").distinct(), "__key", "left_anti").select(
-        *[F.col(f"d_{c}").alias(c) for c in RUN_COLUMNS]
+        *[F.col(f"d_{c}").alias(c) for c in RUN_COLUMNS],
+        # Ids follow from the trigger, so a retry gives the same ones; they are negative, recorded ids are not.
+        (-F.abs(F.shiftright(F.xxhash64("__key"), 1)) - 1).alias("id"),
+        F.lit("[]").alias("steps"),
+        F.coalesce("d_completed_at", "d_started_at").alias("created_at"),
     )
-    return updated.unionByName(inserted)
+    return updated.unionByName(inserted, allowMissingColumns=True)
 
 
 def reconcile_workflow_history(log: DataFrame, derived: DataFrame, history: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def record_workflow_runs(spark: SparkSession, folder: str) -> DataFrame:
     log, history = _read(spark, folder, "audit_log", "workflow_history")
     merged = ops.record_workflow_runs(ops.build_workflow_history(log), history)
     snapshot = write_snapshot(spark, f"{job_dir(spark, 'workflow-runs')}/tables", {"workflow_history": merged})
-    return spark.read.parquet(f"{snapshot}/workflow_history")
+    return spark.read.parquet(f"{snapshot}/workflow_history").select(*ops.RUN_COLUMNS)
 
 
 def reconcile_workflow_history(spark: SparkSession, folder: str) -> DataFrame:

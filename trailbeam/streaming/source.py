@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailbeam.sources.tables import EVENT_MESSAGES
+from trailbeam.streaming.publish import publish_folder
 
 POSITION = ["msg_partition", "msg_offset"]
 
 
 def deliver_once(source: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Copy messages to ``target`` (Parquet, partitioned by topic partition), each position once.
+    """Copy messages to ``target`` (Parquet, one folder per batch), each position once.
 
     A position already present in ``target`` is skipped: the anti join reads only the topic partitions and the
-    offset range of the batch, so its cost follows the batch, not the whole history. Each batch is written under
-    its batch id; a batch re-run after a failure finds its folder and writes nothing.
+    offset range of the batch, so its cost follows the batch, not the whole history. Each batch is staged
+    and then published under its batch id: a batch re-run after a failure is written in full if it was not published,
+    and not at all if it was.
     """
     spark = source.sparkSession
     jvm = spark.sparkContext._jvm
@@ -44,7 +48,9 @@ def deliver_once(source: DataFrame, target: str, checkpoint: str, available_now:
                     .select(*POSITION)
                 )
                 batch = batch.join(seen, POSITION, "left_anti")
-            batch.write.mode("errorifexists").parquet(folder)
+            staging = f"{target}/_staging/{batch_id:010d}-{uuid.uuid4().hex}"
+            batch.write.mode("errorifexists").parquet(staging)
+            publish_folder(spark, staging, folder)
         finally:
             cached.unpersist()
 
