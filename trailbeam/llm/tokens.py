@@ -108,7 +108,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         words = [None if "<|" in text or MARK in text else text.encode().lower().split() for text in texts]
-        unknown = {word for found in words if found for word in found} - self.known.keys()
+        unknown = set().union(*filter(None, words)).difference(self.known)
         # A word's closing punctuation is a piece of its own, so "word," needs no encoding if "word" is known.
         closed = {}
         for word in unknown:
