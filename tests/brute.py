@@ -314,13 +314,13 @@ def apply_changes(requests: list[dict], tables: dict[str, list[dict]], history:
     frozen = ("id", "workspace_id", "created_at")
     out = {}
 
-    def static_ok(spec, data, is_insert, key_cols=()):
+    def static_ok(spec, data, is_insert):
         if not isinstance(data, dict):
             data = {}
         cols = {c.name: c for c in spec.columns}
         if any(k not in cols for k in data):
             return False
-        if not is_insert and any(k in data for k in frozen + tuple(key_cols)):
+        if not is_insert and any(k in data for k in frozen):
             return False
         for name, c in cols.items():
             if name == "id":
@@ -370,7 +370,15 @@ def apply_changes(requests: list[dict], tables: dict[str, list[dict]], history:
                     if ok:
                         live[table][f"new-{r['request_id']}"] = dict(d)
                 elif op == "update":
-                    ok = r["target_key"] in live[table] and static_ok(spec, data, False, kc)
+                    ok = r["target_key"] in live[table] and static_ok(spec, data, False)
+                    if ok:
+                        moved = live[table][r["target_key"]] | (data if isinstance(data, dict) else {})
+                        ok = not any(
+                            kc and i != r["target_key"] and all(row.get(k) == moved.get(k) for k in kc)
+                            for i, row in live[table].items()
+                        ) or all(live[table][r["target_key"]].get(k) == moved.get(k) for k in kc)
+                    if ok:
+                        live[table][r["target_key"]] = moved
                 else:
                     ok = r["target_key"] in live[table]
                     if ok:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
+from trailbeam.operators.audit import lookup_events
+from trailbeam.session import shared_dir
 
 SEVERITIES = ("low", "medium", "high", "critical")
 MISSING = "(none)"
@@ -73,7 +75,7 @@ FEATURES = ("workflow_type", "event_type", "platform", "severity")
 
 def failure_examples(history: DataFrame, log: DataFrame) -> DataFrame:
     """Recorded runs with their categorical features (missing ones as a category of their own) and label."""
-    trigger = log.select(
+    trigger = lookup_events(log, history, "trigger_event_id").select(
         F.lower("event_id").alias("__key"),
         "event_type",
         "platform",
@@ -92,18 +94,20 @@ def failure_examples(history: DataFrame, log: DataFrame) -> DataFrame:
 def workflow_failure_risk(history: DataFrame, log: DataFrame) -> DataFrame:
     """Probability that each recorded run fails, from logistic regression on one-hot run and trigger features
     (single features and the pair workflow type x severity)."""
-    examples = failure_examples(history, log).withColumn(
-        "type_severity", F.concat_ws("|", "workflow_type", "severity")
+    shared_dir(log.sparkSession)
+    examples = (
+        failure_examples(history, log)
+        .withColumn("type_severity", F.concat_ws("|", "workflow_type", "severity"))
+        .checkpoint(eager=True)  # every fitting step reads them again
     )
     cats = list(FEATURES) + ["type_severity"]
     train = examples.where(F.col("label").isNotNull() & ~held_out("workflow_id"))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"
-        )
-    )
-    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"))
+    indexes, vectors = [f"{c}_i" for c in cats], [f"{c}_v" for c in cats]
+    stages = [
+        StringIndexer(inputCols=cats, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+    ]
+    stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(examples)

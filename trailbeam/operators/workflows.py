@@ -7,7 +7,8 @@ the trail's end. Status is ``started`` when nothing follows the start, ``in_prog
 follows, ``failed`` when the completion's payload has an ``error_message``, else ``completed``.
 
 Every step is an aggregation with a map-side partial phase (first event, first start, first completion, step
-count), joined back on the correlation id, so a long trail is never gathered into one list or one task.
+count), joined back on the correlation id, so a long trail is never gathered into one list or one task. Payloads are
+read and parsed once; the steps work on a checkpoint of the few fields that they need.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
+from trailbeam.operators.audit import lookup_events
+from trailbeam.session import shared_dir
 
 STARTED = "WorkflowStarted"
 COMPLETE = "WorkflowComplete"
@@ -25,6 +28,7 @@ FINISHED = ("completed", "failed")
 def build_workflow_history(log: DataFrame) -> DataFrame:
     """One derived run per trail that holds a ``WorkflowStarted`` event."""
     v = "__v"
+    shared_dir(log.sparkSession)
     trail = (
         log.where(F.col("correlation_id").isNotNull())
         .select("correlation_id", "timestamp", "event_id", "event_type", "event_data")
@@ -38,6 +42,7 @@ def build_workflow_history(log: DataFrame) -> DataFrame:
             J.path_text(v, "workflow_type").alias("workflow_type"),
             J.path_text(v, "error_message").alias("error_message"),
         )
+        .checkpoint(eager=True)
     )
     pos = F.struct("timestamp", "event_id")
     firsts = trail.groupBy("correlation_id").agg(
@@ -129,9 +134,14 @@ def record_workflow_runs(derived: DataFrame, history: DataFrame) -> DataFrame:
     return updated.unionByName(inserted, allowMissingColumns=True)
 
 
+def _known_triggers(log: DataFrame, history: DataFrame) -> DataFrame:
+    """Lower-case ids (``__key``) of the recorded runs' triggers that the log holds; the log is reduced before any join."""
+    return lookup_events(log.select("event_id"), history, "trigger_event_id").select(F.lower("event_id").alias("__key"))
+
+
 def reconcile_workflow_history(log: DataFrame, derived: DataFrame, history: DataFrame) -> DataFrame:
     """Classify every recorded run: missing_trigger, no_run, status_mismatch or ok."""
-    ids = log.select(F.lower("event_id").alias("__key")).distinct().withColumn("__found", F.lit(True))
+    ids = _known_triggers(log, history).distinct().withColumn("__found", F.lit(True))
     runs = derived.select(F.lower("trigger_event_id").alias("__key"), F.col("status").alias("derived_status"))
     rec = history.select(
         "workflow_id", F.col("status").alias("recorded_status"), F.lower("trigger_event_id").alias("__key")

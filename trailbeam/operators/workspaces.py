@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailbeam.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_literal
+from trailbeam.operators.audit import lookup_events
 from trailbeam.operators.ordering import number_in_buckets
 
 # Rules per ranking bucket within one priority of one workspace.
@@ -267,7 +268,8 @@ def workflow_duration_quantiles(history: DataFrame, accuracy: int = 10_000) -> D
 
 def orphan_workflow_triggers(log: DataFrame, history: DataFrame) -> DataFrame:
     """Recorded runs whose trigger event is not in the log, comparing ids without case."""
-    ids = log.select(F.lower("event_id").alias("__key"))
+    # The log is reduced to the named triggers first, so only their ids are joined.
+    ids = lookup_events(log.select("event_id"), history, "trigger_event_id").select(F.lower("event_id").alias("__key"))
     return history.join(ids, F.lower(history["trigger_event_id"]) == ids["__key"], "left_anti").select(
         "workflow_id", "trigger_event_id", "started_at"
     )
