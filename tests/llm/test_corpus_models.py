@@ -94,6 +94,21 @@ def test_language_of_held_out_documents(spark, sf001):
     assert language.learn_filters(docs.where("false")).predict("text") == ("und", 0.0)
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    """Made-up languages, each with its own few syllables."""
+    rng, rows = random.Random(4), []
+    for number in range(150):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        for _ in range(2):
+            text = " ".join("".join(rng.choices(syllables, k=2)) for _ in range(200))
+            rows.append((len(rows), text, f"l{number:03}", None, None, 0, "", 0))
+    docs = table(spark, rows)
+    filters = language.learn_filters(docs.where("doc_id % 2 = 0"))
+    assert len(filters.languages) == 150
+    found = language.identify(docs.where("doc_id % 2 = 1"), filters).collect()
+    assert len(found) == 150 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     labels = labels.selectExpr("doc_id", "quality = 1 AS good")

@@ -44,7 +44,10 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks[place]`` has bit ``i`` set if a trigram of ``languages[i]`` hashes there."""
+    """``masks[word, place]`` has bit ``i`` set if a trigram of the word's ``i``-th language hashes there.
+
+    Each word holds as many consecutive languages as it has bits.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -52,13 +55,17 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a score from 0 to 1: the winner's hits as a share of its own and the runner-up's."""
-        shift = np.uint64(64 - int(np.log2(len(self.masks))))
+        shift = np.uint64(64 - int(np.log2(self.masks.shape[1])))
+        bits = 8 * self.masks.itemsize
         hits, total = np.zeros(len(self.languages)), 0
         for grams in _trigrams(text or ""):
-            found = self.masks[grams * PLACES[0] >> shift]
-            for odd in PLACES[1:]:
-                found &= self.masks[grams * odd >> shift]
-            hits += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(self.languages))]
+            places = [grams * odd >> shift for odd in PLACES]
+            for word, masks in enumerate(self.masks):
+                found = masks[places[0]]
+                for place in places[1:]:
+                    found &= masks[place]
+                own = hits[word * bits : (word + 1) * bits]
+                own += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(own))]
             total += len(grams)
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
@@ -95,25 +102,29 @@ def _counted(lang: str, grams: list[np.ndarray]) -> pd.DataFrame:
 def learn_filters(documents: DataFrame) -> LanguageFilters:
     """Build the filters from ``text`` and ``lang`` of all given documents; rows without either are left out.
 
-    Up to 64 languages fit the masks. No documents give filters that answer ``und``.
+    Any number of languages fits: beyond 64, each place has several mask words. No documents give filters that answer
+    ``und``.
     """
     counts = trigram_counts(documents)
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counts.join(totals, "lang").withColumn("rate", F.col("n") / F.col("total")).where(F.col("rate") >= LEAST_RATE)
     most = rates.groupBy("gram").agg(F.max("rate").alias("most"))
-    common = rates.join(most, "gram").where(F.col("rate") >= LEAST_SHARE * F.col("most")).select("lang", "gram").toPandas()
-    languages = sorted(common["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages do not fit a 64-bit mask")
-    slots = 1 << max(12, int(8 * len(common)).bit_length())
-    width = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * kind().nbytes)
-    masks, shift = np.zeros(slots, width), np.uint64(64 - int(np.log2(slots)))
-    for i, lang in enumerate(languages):
-        grams = common.loc[common["lang"] == lang, "gram"].to_numpy().astype(np.uint64)
+    common = rates.join(most, "gram").where(F.col("rate") >= LEAST_SHARE * F.col("most"))
+    found = common.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toPandas().sort_values("lang")
+    languages, grams = found["lang"].tolist(), [np.array(row, np.int64).astype(np.uint64) for row in found["grams"]]
+    sizes = [len(row) for row in grams]
+    # Languages do not share bits, so from eight on the largest one sets the number of places.
+    slots = 1 << max(12, int(8 * min(sum(sizes), 8 * max(sizes, default=0))).bit_length())
+    width = next((kind for kind in (np.uint8, np.uint16, np.uint32) if len(languages) <= 8 * kind().nbytes), np.uint64)
+    bits = 8 * width().nbytes
+    masks, shift = np.zeros((-(-len(languages) // bits), slots), width), np.uint64(64 - int(np.log2(slots)))
+    full = np.zeros(len(languages))
+    for i, row in enumerate(grams):
+        word, bit = masks[i // bits], width(1 << i % bits)
         for odd in PLACES:
-            masks[grams * odd >> shift] |= width(1 << i)
-    full = [np.count_nonzero(masks & width(1 << i)) / slots for i in range(len(languages))]
-    return LanguageFilters(languages, masks, np.array(full) ** len(PLACES))
+            word[row * odd >> shift] |= bit
+        full[i] = np.count_nonzero(word & bit) / slots
+    return LanguageFilters(languages, masks, full ** len(PLACES))
 
 
 def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
