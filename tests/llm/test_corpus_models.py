@@ -128,6 +128,52 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["licence"], r["dice"]) for r in found] == [(0, "MIT", 6 / 7), (0, "MIT", 1.0)]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS
+IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. 3. Neither the name of Example Corp. nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT
+HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER
+OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def test_whole_licences_inside_a_long_document(spark):
+    filler = " ".join(f"word{i}" for i in range(3000))
+    spdx = "// SPDX-License-Identifier: (Zlib OR EUPL-1.2)\n"
+    text = filler.join(["", MIT, BSD, GPL, spdx, ""])
+    found = licences.scan_licences(table(spark, [(1, text, None, None, None, 0, "", 0)])).orderBy("first_word").collect()
+    assert [r["licence"] for r in found] == ["MIT", "BSD-3-Clause", "GPL-3.0", "(Zlib OR EUPL-1.2)"]
+    words = re.findall(r"[^\W_]+", text)
+    for row, whole in zip(found, (MIT, BSD, GPL, spdx), strict=True):
+        size = len(re.findall(r"[^\W_]+", whole))
+        assert row["dice"] > 0.9 and abs(row["last_word"] - row["first_word"] + 1 - size) <= 3
+        assert not any(word.startswith("word") for word in words[row["first_word"] + 1 : row["last_word"]])
+
+
+def test_every_whole_text_is_found_as_itself():
+    scanner = licences.LicenceScanner(licences.standard_templates(), 0.8)
+    for name, text in licences.standard_templates():
+        assert {match[0] for match in scanner.scan(f"before it {text} after it")} == {name}
+
+
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
