@@ -216,3 +216,29 @@ def test_trees_accept_look_alikes(spark):
     found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(table(spark, rows)).collect()}
     assert len(found) == len(rows) and found[5000] == found[5001] == []
     assert all(any(s["base"] for s in found[i]) for i in range(299))
+    for i in range(600):
+        if not passes_luhn_in(rows[i][1]):
+            assert [(s["kind"], s["start"], s["end"], s["base"]) for s in found[i]] == [("card", 5, 21, False)]
+    assert not any(found[1000 + i] for i in range(300) if not personal_data.base_spans(rows[600 + i][1]))
+
+
+def passes_luhn_in(text):
+    return personal_data.passes_luhn(text.split()[1])
+
+
+def test_loose_forms_are_found(spark):
+    """Made-up addresses and telephone numbers, some in forms that the strict patterns miss, among ordinary numbers."""
+    rng, texts = random.Random(6), []
+    for i in range(300):
+        phone = f"44 {rng.randint(1000, 9999)} {rng.randint(100000, 999999)}"
+        texts += [f"write to user{i}@mail.example or call +{phone} today", f"part {rng.randint(10**8, 10**9)} of the stock list"]
+    texts += [f"write to user{i} [at] mail [dot] example today" for i in range(20)]
+    before = "write to us@mail.example or call "
+    texts += [f"{before}44 {rng.randint(1000, 9999)} {rng.randint(100000, 999999)} today" for _ in range(20)]
+    rows = [(i, text, None, None, None, 0, "", 0) for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    added = {i: [(s["kind"], texts[i][s["start"] : s["end"]]) for s in spans if not s["base"]] for i, spans in found.items()}
+    assert {i: added[i] for i in range(600) if added[i]} == {}
+    assert all(added[600 + i] == [("email", f"user{i} [at] mail [dot] example")] for i in range(20))
+    assert all(added[i] == [("phone", texts[i][len(before) : -6])] for i in range(620, 640) if len(found[i]) - len(added[i]) == 1)
+    assert sum(len(added[i]) for i in range(620, 640)) > 10

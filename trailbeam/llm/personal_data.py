@@ -1,10 +1,10 @@
 """Find personal data: strict patterns, and look-alikes that a boosted tree model accepts from format and context.
 
 Strict patterns with their checks (a card number's Luhn digit, an address's byte range) give the base spans, which
-always stay. Loose generators propose overlapping candidates around digits and at-signs. What the strict checks say
-about candidates serves as training labels, but the model sees only a candidate's format and surroundings, not the
-checks. So it can also accept a mistyped card number or a telephone number without its plus sign. The score from which
-it may is set on held-out candidates.
+always stay. Loose generators propose overlapping candidates around digits and at-signs. The trees learn what to accept
+from base spans rewritten into loose forms: an address spelled out, a telephone number without its plus sign, a card
+number with a wrong digit. Ordinary numbers are the counterexamples. So a candidate is judged by its format and context,
+and not by whether it passes the strict checks. The scores from which candidates count are set on held-out examples.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql.functions import pandas_udf
 from trailbeam.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 20_000  # candidates that the trees are fitted and calibrated on
-PRECISION = 0.98  # wanted of accepted candidates, measured against the strict checks
+TRAINING_ROWS = 20_000  # examples that the trees are fitted and calibrated on
+PRECISION = 0.98  # wanted of accepted examples of each kind
+UNCLEAR = 0.8  # chance from which a number is too much like a rewritten span to be a counterexample
+FOLDS = 4
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -112,6 +114,36 @@ def describe(text: str, span: Span) -> list[int]:
     return [min(31, int(value)) for value in values]
 
 
+def _loose_form(kind: int, own: str) -> str | None:
+    """How a span might be written so that the strict patterns miss it; addresses of machines have no such form."""
+    if kind == 0:
+        name, _, host = own.partition("@")
+        return f"{name} [at] {host.replace('.', ' [dot] ')}"
+    if kind == 2:
+        return own[:-1] + str((int(own[-1]) + 1) % 10)
+    return own[1:] if kind == 3 else None
+
+
+def examples(text: str, base: list[Span], loose: list[Span]) -> list[list[int]]:
+    """Rows of a label and a description: rewritten base spans, and what the text has apart from base spans.
+
+    Spelled addresses count as addresses, since nothing else is written like that; other candidates are numbers.
+    """
+    covered = {place for _, start, end in base for place in range(start, end)}
+    found = [[int(span[0] == 0), *describe(text, span)] for span in loose if covered.isdisjoint(range(*span[1:]))]
+    phones = {place for kind, start, end in base if kind == 3 for place in range(start, end)}
+    for kind, start, end in base:
+        if kind == 2 and not phones.isdisjoint(range(start, end)):
+            continue  # digits of a telephone number that pass the card check by chance
+        if form := _loose_form(kind, text[start:end]):
+            before = text[max(0, start - 40) : start]
+            piece = before + form + text[end : end + 40]
+            for span in candidates(piece):
+                if span[1] < len(before) + len(form) and span[2] > len(before):
+                    found.append([int(span[0] == kind), *describe(piece, span)])
+    return found
+
+
 @dataclass
 class BoostedTrees:
     """Gradient-boosted trees of fixed depth on small integers, with logistic loss."""
@@ -172,16 +204,46 @@ def acceptance_limit(chances: np.ndarray, labels: np.ndarray, precision: float)
     return float(chances[order][good[-1]]) if len(good) else 2.0
 
 
+def _held_out_chances(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each example's chance by trees that were fitted without its fold."""
+    fold, chances = np.random.default_rng(0).permutation(len(rows)) % FOLDS, np.zeros(len(rows))  # examples may alternate
+    for number in range(min(FOLDS, len(rows))):
+        chances[fold == number] = BoostedTrees().fit(rows[fold != number], labels[fold != number]).predict(rows[fold == number])
+    return chances
+
+
+def learn_look_alikes(rows: np.ndarray, labels: np.ndarray) -> tuple[BoostedTrees, np.ndarray]:
+    """Trees, and for each kind the score from which a candidate is accepted (above 1: none is).
+
+    Some of the ordinary numbers are look-alikes themselves. Where rewritten spans clearly outnumber them, they are left
+    out. A kind needs a score that half of its rewritten spans reach; less could be luck.
+    """
+    limits = np.full(len(KINDS), 2.0)
+    if not labels.any():
+        return BoostedTrees(), limits
+    clear = (labels == 1) | (_held_out_chances(rows, labels) < UNCLEAR)
+    rows, labels = rows[clear], labels[clear]
+    chances = _held_out_chances(rows, labels)
+    for kind in range(len(KINDS)):
+        own = rows[:, 0] == kind
+        limit = acceptance_limit(chances[own], labels[own], PRECISION)
+        if labels[own].any() and 2 * labels[own & (chances >= limit)].sum() >= labels[own].sum():
+            # Halfway to the next lower score, as the trees fitted on all examples give slightly different ones.
+            # Below one half, a candidate is rather an ordinary number, whatever the precision of those above it allows.
+            limits[kind] = max(0.5, (limit + chances[own & (chances < limit)].max(initial=0.0)) / 2)
+    return BoostedTrees().fit(rows, labels), limits
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id, spans``: an array of ``kind, start, end, base`` by start and kind, in code points, end exclusive.
 
     Every base span is there; further spans (``base`` false) are those the model accepts where no base span overlaps.
-    Null and empty texts have none. Without candidates of both outcomes to learn from, only base spans are given.
+    Null and empty texts have none. Kinds without a base span to learn from have no further spans, but spelled addresses do.
     """
 
-    @pandas_udf("array<array<int>>")
-    def propose(texts: pd.Series) -> pd.Series:
-        """Rows of kind, start, end, whether a base span, whether proposed, then the description."""
+    @pandas_udf("rows array<array<int>>, examples array<array<int>>")
+    def propose(texts: pd.Series) -> pd.DataFrame:
+        """Rows of kind, start, end, whether a base span, whether proposed, then the description; and the examples."""
         found = []
         for text in texts:
             text, rows = text or "", []
@@ -191,21 +253,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                 strict = span in base
                 if strict or span in loose:
                     rows.append([*span, strict, span in loose, *describe(text, span)])
-            found.append([list(map(int, row)) for row in rows])
-        return pd.Series(found)
+            found.append(([list(map(int, row)) for row in rows], examples(text, base, loose)))
+        return pd.DataFrame(found, columns=["rows", "examples"])
 
-    proposed = stored(documents.select("doc_id", propose("text").alias("rows")), "personal-data")
-    loose = proposed.select(F.explode("rows").alias("row")).where("row[4] = 1")
-    total = loose.count()
-    share = min(1.0, TRAINING_ROWS / max(total, 1))
-    few = loose.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = np.array([row[0] for row in few.limit(2 * TRAINING_ROWS).collect()], np.int64).reshape(-1, 19)
-    labels, rows = sample[:, 3], sample[:, 5:]
-    held_out = np.arange(len(sample)) % 4 == 3
-    model, limit = BoostedTrees(), 2.0
-    if 0 < labels[~held_out].sum() < (~held_out).sum():
-        model.fit(rows[~held_out], labels[~held_out])
-        limit = acceptance_limit(model.predict(rows[held_out]), labels[held_out], PRECISION)
+    proposed = stored(documents.select("doc_id", propose("text").alias("found")).select("doc_id", "found.*"), "personal-data")
+    taught = proposed.select("doc_id", F.posexplode("examples").alias("place", "row"))
+    share = min(1.0, TRAINING_ROWS / max(taught.count(), 1))
+    few = taught.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(1_000_000)) < share * 1_000_000).select("row")
+    sample = np.array([row[0] for row in few.limit(2 * TRAINING_ROWS).collect()], np.int64).reshape(-1, 15)
+    model, limits = learn_look_alikes(sample[:, 1:], sample[:, 0])
 
     @pandas_udf("array<array<int>>")
     def decide(proposals: pd.Series) -> pd.Series:
@@ -213,7 +269,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         for rows in proposals:
             table = np.array([list(row) for row in rows], np.int64).reshape(-1, 19)
             base = table[table[:, 3] == 1]
-            more = table[(table[:, 3] == 0) & (model.predict(table[:, 5:]) >= limit)] if limit <= 1 else table[:0]
+            more = table[(table[:, 3] == 0) & (limits[table[:, 0]] <= 1)]
+            chances = model.predict(more[:, 5:]) if len(more) else np.zeros(0)
+            likest = np.argsort(-chances, kind="stable")
+            more = more[likest[chances[likest] >= limits[more[likest, 0]]]]
             kept = [list(map(int, row[:4])) for row in base]
             for row in more:
                 if all(row[2] <= other[1] or row[1] >= other[2] for other in kept):
