@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from trailbeam.llm import (
     fingerprints,
     language,
     licences,
+    manifest,
     mixing,
     personal_data,
     quality,
+    quality_rules,
+    resampling,
     sharding,
     simhash,
     tokens,
@@ -28,6 +32,8 @@ MIX_SHARE = 1.5
 MIX_REPEATS = 2
 END_OF_DOCUMENT = 2
 LEAST_QUALITY = 0.5
+RESAMPLED_PERCENT = 5
+RESAMPLED_LEAST_WORDS = 20
 
 
 def word_tokenizer() -> str:
@@ -183,3 +189,63 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all longer documents that most resembles the benchmark's texts, and rank it."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(documents, benchmark, RESAMPLED_PERCENT, RESAMPLED_LEAST_WORDS)
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every document's text, and whether it is long enough, varied enough and not mostly boilerplate."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return (
+        quality_rules.judge(read_table(spark, folder, "documents"))
+        .withColumn("base_failed", failed)
+        .select(
+            "doc_id",
+            "n_words",
+            "word_chars",
+            "n_symbols",
+            "n_dup_lines",
+            "n_repeat_words",
+            "base_failed",
+            (~F.col("base_failed") & (F.col("left") >= quality_rules.LEAST_LEFT)).alias("kept"),
+            "left",
+        )
+    )
+
+
+def seal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Seal all documents in a manifest, and test it on copies of which a third have their text lower-cased."""
+
+    def digest(text: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    edited = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = stored(
+        read_table(spark, folder, "documents").select(
+            "doc_id",
+            F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-")).alias("tree"),
+            digest(F.col("text")).alias("digest"),
+            F.when(edited, digest(lower)).alias("edited"),
+        ),
+        "document-digests",
+    )
+    sealed = manifest.seal(leaves, "doc_id")
+    return (
+        manifest.fold(sealed, "doc_id", "edited")
+        .join(sealed.subroots, "tree")
+        .withColumn("root", F.lit(sealed.root))
+        .select(
+            "doc_id",
+            F.col("digest").alias("leaf"),
+            "subroot",
+            "root",
+            "proof_sha256",
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
