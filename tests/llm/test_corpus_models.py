@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -85,6 +86,18 @@ def test_token_ids_equal_the_tokenizers(spark):
     assert got == expected
 
 
+def test_punctuation_after_letters_of_all_scripts():
+    """Made-up words ending in every letter, digit and mark of the basic plane, each with closing punctuation."""
+    encode = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(5)
+    letters = [chr(c) for c in range(0x21, 0xFFFF) if unicodedata.category(chr(c))[0] in "LNM"]
+    words = [f"{rng.choice(letters)}{letter}{rng.choice('.,;:!?|#$%&*')}" for letter in letters]
+    texts = [" ".join(words[start : start + 20]) for start in range(0, len(words), 20)] + ["SON HABERLERİ.", "YENİ, BİLGİ!"]
+    for text, found in zip(texts, encode(texts), strict=True):
+        plain = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(found, encode.width).tolist() == plain, text
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     filters = language.learn_filters(docs.where("doc_id % 3 != 1"))

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailbeam.llm.tables import stored
+
 BLOCK_IDS = 1 << 20
 SELECT_EVERY = 256
 KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers; more are encoded again
@@ -109,11 +111,12 @@ class WordEncoder:
             self.known.clear()
         words = [None if "<|" in text or MARK in text else text.encode().lower().split() for text in texts]
         unknown = set().union(*filter(None, words)).difference(self.known)
-        # A word's closing punctuation is a piece of its own, so "word," needs no encoding if "word" is known.
+        # Punctuation after an ASCII letter or digit is a piece of its own, so "word," needs no encoding if "word" is
+        # known. After other letters it may not be: some end in a combining mark once normalised, which it joins.
         closed = {}
         for word in unknown:
             stem = word.rstrip(CLOSING)
-            if stem and stem != word and (stem[-1:].isalnum() or stem.decode()[-1].isalpha()):
+            if stem != word and stem[-1:].isalnum():
                 closed[word] = stem
         fresh = {*closed.values(), *(word[len(stem) :] for word, stem in closed.items()), *(unknown - closed.keys())}
         self._learn(sorted(fresh - self.known.keys()))
@@ -179,7 +182,10 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The blocks with ``start``, the number of ids before each in the whole array."""
+    """The blocks with ``start``, the number of ids before each in the whole array.
+
+    The starts are stored before they are joined: their table is small, and the planner can see that it is.
+    """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
     before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
@@ -192,7 +198,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         .join(parts, F.col("part") == F.col("of"))
         .select("part", "block", (F.col("part_start") + F.col("block_start")).alias("start"))
     )
-    return blocks.join(starts, ["part", "block"])
+    return blocks.join(stored(starts, "block-starts"), ["part", "block"])
 
 
 def token_spans(blocks: DataFrame) -> DataFrame:
