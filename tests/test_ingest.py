@@ -104,3 +104,55 @@ def test_quarantine_report_totals(spark, sf001, expected):
     want = Counter(o for o, _ in expected.values())
     del want["stored"]
     assert totals == want
+
+
+def test_dedup_matches(spark, sf001, expected):
+    got = {(r["msg_partition"], r["msg_offset"]): (r["outcome"], r["event_id"]) for r in ingest.dedup_events(spark, sf001).collect()}
+    rename = {"stored": "new", "duplicate": "duplicate", "conflict": "conflict"}
+    assert got == {pos: (rename[o], key) for pos, (o, key) in expected.items() if o in rename}
+
+
+def test_append_keeps_old_rows_and_adds_stored_messages(spark, sf001, expected):
+    old = spark.read.parquet(f"{sf001}/audit_log.parquet")
+    log = ingest.append_events(spark, sf001).persist()
+    assert old.select(*log.columns).exceptAll(log).count() == 0
+    stored = {key: pos for pos, (o, key) in expected.items() if o == "stored"}
+    bodies = {(m["msg_partition"], m["msg_offset"]): m["value"] for m in brute.load(sf001, "event_messages")}
+    added = log.join(old, "event_id", "left_anti").collect()
+    assert log.count() == old.count() + len(stored)
+    assert {r["event_id"]: r["event_data"] for r in added} == {key: bodies[pos] for key, pos in stored.items()}
+    assert all(r["created_at"] is not None and r["event_type"] in r["event_data"] for r in added)
+    log.unpersist()
+
+
+def test_old_ids_do_not_widen_the_scan(spark):
+    from trailbeam.operators import ingest as ops
+
+    ids = [f"{time:012x}-7000-8000-000000000000" for time in (1, *range(10**12, 10**12 + 10**11, 10**8))]
+    keys = spark.createDataFrame([(i[:8] + "-" + i[8:],) for i in ids], "key string")
+    ranges = ops.id_ranges(keys)
+    assert 2 <= len(ranges) <= ops.MAX_RANGES and ranges[0] == ("000000", "000000") and ranges[1][0] > "00"
+    covered = ops.within_id_ranges(keys.selectExpr("upper(key) AS event_id"), "event_id", keys)
+    assert covered.count() == len(ids)
+    assert ops.within_id_ranges(keys, "key", keys.where("false")).count() == 0
+
+
+def test_a_batch_reads_only_ids_and_digests_of_its_time(spark, tmp_path):
+    """Made-up events: one batch repeats a very old one. The index scan is filtered to two narrow ranges."""
+    import datetime as dt
+
+    from trailbeam.sources.tables import AUDIT_LOG
+    from trailbeam.streaming.indexes import IDS, known_digests
+    from trailbeam.streaming.store import LogStore
+
+    now = dt.datetime(2024, 1, 1)
+    event_id = lambda i: f"{i:08x}-0000-7000-8000-000000000000"
+    rows = [(i, event_id(i * 256), 1, "LawFetched", "scan", now, None, None, f'{{"event_id": "{event_id(i * 256)}", "n": {i}}}', now) for i in range(2000)]
+    store = LogStore(spark, f"{tmp_path}/log", base=spark.createDataFrame(rows, AUDIT_LOG.schema))
+    body = lambda i, n: f'{{"event_id": "{event_id(i * 256).upper()}", "event_type": "LawFetched", "n": {n}}}'
+    sent = spark.createDataFrame([(event_id(256), body(1, 1)), (event_id(1999 * 256), body(1999, 5))], "key string, event_data string")
+    known = known_digests(store.index(IDS), sent)
+    assert {r["key"] for r in known.collect()} == {event_id(256), event_id(1999 * 256)}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "event_data" not in store.index(IDS).columns
+    assert "GreaterThanOrEqual(key,000001)" in plan and "LessThanOrEqual(key,000001g)" in plan

@@ -138,53 +138,70 @@ def classify(raw: DataFrame) -> DataFrame:
     )
     key = F.when(F.col("well_formed") & is_uuid(F.col("event_id")), F.lower("event_id"))
     out = checked.withColumn("stage", stage).withColumn("key", key)
-    # Canonical payload of accepted messages, computed once here for every later comparison.
-    return out.withColumn("canon", F.when(F.col("stage").isNull(), J.canonical_payload("event_data", F.col("key"))))
+    # Digest of an accepted message's payload, computed once here for every later comparison.
+    return out.withColumn("digest", F.when(F.col("stage").isNull(), payload_digest()))
 
 
-def id_range_filter(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep log rows whose event_id can equal (ignoring case) a key in ``keys``, by a range Parquet can prune.
+def payload_digest() -> F.Column:
+    """SHA-256 of ``event_data`` as a JSON value, whatever the case of its event_id (``key`` in lower case)."""
+    return F.sha2(J.canonical_payload("event_data", F.col("key")), 256)
 
-    Hex UUIDs compare the same way in either case, and every casing of an id lies between its upper- and
-    lower-case forms, so ``upper(min key) <= event_id <= max key`` keeps every candidate. The two bounds go to the
-    driver as scalars; with the log's files ordered by time-ordered ids, row groups outside the batch's range are
-    skipped.
-    """
-    bounds = keys.agg(F.min("key").alias("lo"), F.max("key").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return log.limit(0)
-    return log.where((F.col("event_id") >= bounds["lo"].upper()) & (F.col("event_id") <= bounds["hi"]))
 
+ID_PREFIX = 6
+MAX_RANGES = 64
 
-def _canon(df: DataFrame) -> F.Column:
-    """The canonical payload column: taken from ``classify`` output, or computed when absent."""
-    if "canon" in df.columns:
-        return F.col("canon")
-    return J.canonical_payload("event_data", F.col("key")).alias("canon")
 
+def id_ranges(keys: DataFrame) -> list[tuple[str, str]]:
+    """At most 64 ranges that cover the lower-cased ids in ``keys``, cut at the widest gaps between them.
+
+    Ids are ordered by time, so their first digits are few: about five for each day. Only those go to the driver.
+    """
+    rows = keys.select(F.left("key", F.lit(ID_PREFIX)).alias("p")).distinct().collect()
+    prefixes = sorted(row["p"] for row in rows)
+    gaps = sorted(range(1, len(prefixes)), key=lambda i: int(prefixes[i - 1], 16) - int(prefixes[i], 16))
+    cuts = [0, *sorted(gaps[: MAX_RANGES - 1]), len(prefixes)]
+    return [(prefixes[a], prefixes[b - 1]) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
-def _winners(accepted: DataFrame, log: DataFrame) -> DataFrame:
-    """Per lower-cased event_id: the winning candidate ``w`` (its stored row first, else the lowest position).
 
-    A partial aggregation picks the winner before the shuffle, so an id repeated many times is reduced map-side.
-    Only log rows whose id can match a batch id are read (see :func:`id_range_filter`).
+def within_id_ranges(events: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Keep rows whose id can equal (ignoring case) a key in ``keys``, by ranges Parquet can prune.
+
+    Every casing of an id lies between its upper- and lower-case forms, so ``upper(first) <= id <= last`` keeps every
+    candidate. With files ordered by time-ordered ids, other row groups are skipped, also when a single id is very old.
     """
-    msgs = accepted.select("key", F.lit(1).alias("src"), *POSITION, _canon(accepted))
+    wanted = F.lit(False)
+    for first, last in id_ranges(keys):
+        wanted |= (F.col(column) >= first.upper()) & (F.col(column) <= last + "g")  # g follows every hex digit
+    return events.where(wanted)
+
+
+def stored_digests(log: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``key, digest`` of the log's events whose ids the accepted messages use, read from their payloads."""
     keys = accepted.select("key").distinct()
-    stored = (
-        id_range_filter(log.select("event_id", "event_data"), keys)
+    return (
+        within_id_ranges(log.select("event_id", "event_data"), "event_id", keys)
         .withColumn("key", F.lower("event_id"))
         .join(keys, "key", "left_semi")
-        .select(
-            "key",
-            F.lit(0).alias("src"),
-            F.lit(-1).cast("int").alias("msg_partition"),
-            F.lit(-1).cast("long").alias("msg_offset"),
-            J.canonical_payload("event_data", F.col("key")).alias("canon"),
-        )
+        .select("key", payload_digest().alias("digest"))
     )
-    return stored.unionByName(msgs).groupBy("key").agg(
-        F.min(F.struct("src", "msg_partition", "msg_offset", "canon")).alias("w")
+
+
+def _winners(accepted: DataFrame, known: DataFrame) -> DataFrame:
+    """Per lower-cased event_id: the winning candidate ``w`` (its stored row first, else the lowest position).
+
+    ``known`` holds ``key, digest`` of stored events. A partial aggregation picks the winner before the shuffle, so an
+    id repeated many times is reduced map-side.
+    """
+    sent = accepted.select("key", F.lit(1).alias("src"), *POSITION, "digest")
+    stored = known.select(
+        "key",
+        F.lit(0).alias("src"),
+        F.lit(-1).cast("int").alias("msg_partition"),
+        F.lit(-1).cast("long").alias("msg_offset"),
+        "digest",
+    )
+    return stored.unionByName(sent).groupBy("key").agg(
+        F.min(F.struct("src", "msg_partition", "msg_offset", "digest")).alias("w")
     )
 
 
@@ -196,10 +213,9 @@ def _decide(messages: DataFrame, winners: DataFrame) -> DataFrame:
         & (F.col("w.msg_partition") == F.col("msg_partition"))
         & (F.col("w.msg_offset") == F.col("msg_offset"))
     )
-    canon = F.col("canon")
     outcome = (
         F.when(is_winner, F.lit("new"))
-        .when(canon == F.col("w.canon"), F.lit("duplicate"))
+        .when(F.col("digest") == F.col("w.digest"), F.lit("duplicate"))
         .otherwise(F.lit("conflict"))
     )
     return joined.withColumn("outcome", outcome)
@@ -212,7 +228,7 @@ def dedup_events(valid: DataFrame, log: DataFrame) -> DataFrame:
     msg_offset)``. A repeat is a duplicate when its payload equals the winner's as a JSON value (member order,
     white space, number spelling and the case of event_id aside), else a conflict.
     """
-    decided = _decide(valid.select(*POSITION, "key", "event_data", _canon(valid)), _winners(valid, log))
+    decided = _decide(valid.select(*POSITION, "key", "digest"), _winners(valid, stored_digests(log, valid)))
     return decided.select(*POSITION, F.col("key").alias("event_id"), "outcome")
 
 
@@ -254,18 +270,20 @@ LOG_COLUMNS = (
 
 def ingest_outcomes(
     raw: DataFrame,
-    log: DataFrame,
+    log: DataFrame | None,
     floor: int | None = None,
     store_time=None,
     classified: DataFrame | None = None,
     with_ids: bool = True,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """One outcome per distinct message against ``log``, with the new log row for stored messages.
 
     Columns: position, ``outcome``, ``reason`` (free text for rejects), the log columns (set for stored rows,
     ``event_id`` lower-cased whenever it is a valid UUID) and ``event_date`` (UTC date of event time).
     ``floor`` is the largest id already used; it is read from the log when not given. ``with_ids=False`` skips
-    id assignment when only outcomes are needed (counters).
+    id assignment when only outcomes are needed (counters). With ``known`` (``key, digest`` of stored events with the
+    messages' ids) and ``floor`` the log itself isn't read.
 
     Plan: messages are classified once; accepted ones feed the per-id winners table, which also carries the new
     id of every winning message; one left join brings winners back to all messages. Messages without an id to
@@ -277,7 +295,7 @@ def ingest_outcomes(
     if classified is None:
         classified = classify(raw)
     accepted = classified.where(F.col("stage").isNull())
-    winners = _winners(accepted, log)
+    winners = _winners(accepted, stored_digests(log, accepted) if known is None else known)
     if with_ids:
         new_keys = assign_ids(winners.where(F.col("w.src") == 1).select("key"), floor_of(log, floor), key="key")
         winners = winners.join(new_keys, "key", "left")
@@ -294,12 +312,10 @@ def ingest_outcomes(
         & (F.col("w.msg_partition") == F.col("msg_partition"))
         & (F.col("w.msg_offset") == F.col("msg_offset"))
     )
-    canon = F.col("canon")
+    same = F.col("digest") == F.col("w.digest")
     outcome = F.coalesce(
         F.col("stage"),
-        F.when(is_winner, F.lit("stored")).when(canon == F.col("w.canon"), F.lit("duplicate")).otherwise(
-            F.lit("conflict")
-        ),
+        F.when(is_winner, F.lit("stored")).when(same, F.lit("duplicate")).otherwise(F.lit("conflict")),
     )
     reason = (
         F.when(F.col("stage") == "invalid", F.array_join("reasons", ","))

@@ -15,6 +15,7 @@ from trailbeam.operators import ingest as ops
 from trailbeam.session import ensure_settings, job_dir, shared_dir
 from trailbeam.sources.tables import read_tables
 from trailbeam.sources.topic import event_source, land_topic
+from trailbeam.streaming.indexes import IDS, Index
 from trailbeam.streaming.ingest import run_id_of, run_until_drained, start_ingest
 from trailbeam.streaming.store import LogStore
 
@@ -101,7 +102,8 @@ def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ingest_errors(batch_outcomes(spark, folder, floor=0, with_ids=False))
 
 
-def _stream_into(spark: SparkSession, folder: str, store: LogStore, checkpoint: str, **source_options) -> str:
+def stream_into(spark: SparkSession, folder: str, store: LogStore, checkpoint: str, **source_options) -> str:
+    """Stream the topic into the store until no message is left; returns the run's name."""
     source = event_source(spark, **source_options) if source_options else event_source(
         spark, folder, file_name="event_messages.parquet"
     )
@@ -109,24 +111,25 @@ def _stream_into(spark: SparkSession, folder: str, store: LogStore, checkpoint:
     return run_id_of(checkpoint)
 
 
-def _store(spark: SparkSession, folder: str, work: str) -> LogStore:
+def open_store(spark: SparkSession, folder: str, work: str, indexes: tuple[Index, ...] = (IDS,)) -> LogStore:
+    """A store under ``work`` that continues the folder's log."""
     (log,) = _read(spark, folder, "audit_log")
-    return LogStore(spark, f"{work}/log", base=log)
+    return LogStore(spark, f"{work}/log", base=log, indexes=indexes)
 
 
 def ingest_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic into the log: one outcome per message, stored events appended with new ids."""
     work = job_dir(spark, "ingest")
-    store = _store(spark, folder, work)
-    run = _stream_into(spark, folder, store, f"{work}/checkpoint-first")
+    store = open_store(spark, folder, work)
+    run = stream_into(spark, folder, store, f"{work}/checkpoint-first")
     return store.outcomes(run).select(*OUTCOME_COLUMNS)
 
 
 def append_events(spark: SparkSession, folder: str) -> DataFrame:
     """The log after streaming the topic into it: every stored row unchanged plus the new events."""
     work = job_dir(spark, "append")
-    store = _store(spark, folder, work)
-    _stream_into(spark, folder, store, f"{work}/checkpoint-first")
+    store = open_store(spark, folder, work)
+    stream_into(spark, folder, store, f"{work}/checkpoint-first")
     return store.log()
 
 
@@ -134,9 +137,9 @@ def replay_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic into the log, then replay it from the start with a new checkpoint; returns the replay's
     outcomes (everything the first run stored is now a duplicate, and the log is unchanged)."""
     work = job_dir(spark, "replay")
-    store = _store(spark, folder, work)
-    _stream_into(spark, folder, store, f"{work}/checkpoint-first")
-    run = _stream_into(spark, folder, store, f"{work}/checkpoint-replay")
+    store = open_store(spark, folder, work)
+    stream_into(spark, folder, store, f"{work}/checkpoint-first")
+    run = stream_into(spark, folder, store, f"{work}/checkpoint-replay")
     return store.outcomes(run).select(*OUTCOME_COLUMNS)
 
 
@@ -155,7 +158,7 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, stop_after_batch:
     work = job_dir(spark, "resume")
     (raw,) = _read(spark, folder, "event_messages")
     land_topic(raw, f"{work}/topic")
-    store = _store(spark, folder, work)
+    store = open_store(spark, folder, work)
     checkpoint = f"{work}/checkpoint"
 
     def stop(batch_id: int) -> None:
