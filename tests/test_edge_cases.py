@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from trailbeam.operators import audit, config, ingest, matching, workflows
+from trailbeam.operators.config_history import current, replay_changes
 from trailbeam.plans import workspaces as workspace_jobs
 from trailbeam.sources.tables import EVENT_MESSAGES, TABLES
 
@@ -171,10 +172,10 @@ def test_update_stamps_even_without_change_and_defaults_keep_nulls(spark):
                              (3, "automation_rules", "insert", None, dict(rule, workspace_id="ws_nowhere")),
                              (4, "audit_log", "delete", "abc", None),
                              (5, "workspaces", "truncate", "ws_saas_product", None)])
-    outcomes, snapshot = config.apply_config_changes(reqs, tables, history)
+    outcomes, versions = replay_changes(reqs, tables, history)
     got = {r["request_id"]: r["outcome"] for r in outcomes.collect()}
     assert got == {1: "applied", 2: "applied", 3: "rejected", 4: "rejected", 5: "rejected"}
-    priorities = sorted((r["priority"] is None, r["priority"]) for r in snapshot["automation_rules"].collect())
+    priorities = sorted((r["priority"] is None, r["priority"]) for r in current(versions["automation_rules"]).collect())
     assert priorities == [(False, 0), (True, None)]
 
 

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
-from trailbeam.functions.time import utc_date, utc_literal
+from trailbeam.functions.time import seconds_between, utc_date, utc_literal
 from trailbeam.functions.uuid import uuid7
+from trailbeam.operators.ordering import next_time
 
 ADDRESSED = "addressed"
 JURISDICTION = "jurisdiction"
@@ -77,17 +78,19 @@ def event_keys(log: DataFrame, paths: list[str] | None = None) -> DataFrame:
     return out.drop(v, "event_data")
 
 
-def workspace_keys(ws: DataFrame) -> DataFrame:
-    """Match keys of active workspaces: one addressed key each, one jurisdiction key per distinct framework."""
+def workspace_keys(ws: DataFrame, *extra: str) -> DataFrame:
+    """Match keys of active workspaces: one addressed key each, one jurisdiction key per distinct framework. ``extra``
+    columns are kept."""
     active = ws.where(F.col("active"))
     addressed = active.select(
-        "workspace_id", F.lit(ADDRESSED).alias("kind"), F.col("workspace_id").alias("k1"), F.lit("").alias("k2")
+        "workspace_id", F.lit(ADDRESSED).alias("kind"), F.col("workspace_id").alias("k1"), F.lit("").alias("k2"), *extra
     )
     placed = active.select(
         "workspace_id",
         F.lit(JURISDICTION).alias("kind"),
         F.explode(F.array_distinct("frameworks")).alias("k1"),
         F.col("jurisdiction").alias("k2"),
+        *extra,
     ).where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
     return addressed.unionByName(placed)
 
@@ -114,10 +117,10 @@ def enabled_subscriptions(subs: DataFrame) -> DataFrame:
     )
 
 
-def enabled_rules(rules: DataFrame) -> DataFrame:
+def enabled_rules(rules: DataFrame, *extra: str) -> DataFrame:
     return rules.where(F.col("enabled")).select(
         F.col("id").alias("rule_id"), "workspace_id", "event_type", "priority",
-        J.criteria_entries("conditions").alias("criteria"),
+        J.criteria_entries("conditions").alias("criteria"), *extra,
     )
 
 
@@ -142,20 +145,24 @@ def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     return fired.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def with_listed_actions(rules: DataFrame) -> DataFrame:
+    """One row per element of the ``actions`` list, with ``action_index``, ``action_type`` and ``action_platform``."""
+    elements = F.posexplode(F.try_variant_get(J.parse("actions"), "$", "array<variant>")).alias("action_index", "action")
+    return (
+        rules.select("*", elements)
+        .withColumn("action_type", J.path_text("action", "type"))
+        .withColumn("action_platform", J.path_text("action", "platform"))
+        .withColumn("action_index", F.col("action_index").cast("int"))
+        .drop("actions", "action")
+    )
+
+
 def rule_actions(rules: DataFrame, integrations: DataFrame) -> DataFrame:
     """One row per element of each enabled rule's action list whose platform has an enabled integration in the
     rule's workspace. Computed on the configuration side, before any event is joined."""
-    elements = rules.where(F.col("enabled")).select(
-        F.col("id").alias("rule_id"),
-        "workspace_id",
-        F.posexplode(F.try_variant_get(J.parse("actions"), "$", "array<variant>")).alias("action_index", "action"),
-    )
-    actions = elements.select(
-        "rule_id",
-        "workspace_id",
-        F.col("action_index").cast("int").alias("action_index"),
-        J.path_text("action", "type").alias("action_type"),
-        J.path_text("action", "platform").alias("action_platform"),
+    enabled_only = rules.where(F.col("enabled")).withColumnRenamed("id", "rule_id")
+    actions = with_listed_actions(enabled_only).select(
+        "rule_id", "workspace_id", "action_index", "action_type", "action_platform"
     )
     enabled = integrations.where(F.col("enabled")).select("workspace_id", F.col("platform").alias("action_platform"))
     return actions.join(enabled, ["workspace_id", "action_platform"], "left_semi")
@@ -327,3 +334,26 @@ def action_backlog(actions: DataFrame, log: DataFrame) -> DataFrame:
     return planned.join(pending, ["workspace_id", "action_platform"], "left").select(
         "workspace_id", "action_platform", "planned", F.coalesce("pending", F.lit(0).cast("long")).alias("pending")
     )
+
+
+def spec_regeneration_delay(log: DataFrame, ws: DataFrame) -> DataFrame:
+    """How long each active workspace waits for a new or updated spec after a regulatory update that concerns it.
+
+    The answer is the workspace's earliest spec event at or after the update, by event time; one may answer several
+    updates. Updates without an answer stay, with NULLs.
+    """
+    wanted = F.col("event_type").isin("RegulatoryUpdate", "SpecGenerated", "SpecUpdated")
+    events = event_keys(log.where(wanted).select("event_id", "event_type", "timestamp", "event_data"))
+    is_update = F.col("event_type") == "RegulatoryUpdate"
+    updates = match_pairs(events.where(is_update), ws).select("workspace_id", "event_id", "timestamp")
+    answers = events.where(~is_update & F.col("addr").isNotNull()).select(
+        F.col("addr").alias("workspace_id"), F.lit(None).cast("string").alias("event_id"), "timestamp"
+    )
+    waits = next_time(updates.unionByName(answers), "workspace_id", "timestamp", F.col("event_id").isNull(), "answer_time")
+    return waits.where("event_id IS NOT NULL").select(
+        "event_id",
+        "workspace_id",
+        F.col("timestamp").alias("update_time"),
+        "answer_time",
+        seconds_between("answer_time", "timestamp").alias("delay_seconds"),
+    )

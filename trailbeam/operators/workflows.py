@@ -13,10 +13,11 @@ read and parsed once; the steps work on a checkpoint of the few fields that they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
+from trailbeam.functions.time import MICROS_PER_SECOND, utc_hour
 from trailbeam.operators.audit import lookup_events
 from trailbeam.session import shared_dir
 
@@ -159,3 +160,37 @@ def reconcile_workflow_history(log: DataFrame, derived: DataFrame, history: Data
         "recorded_status",
         F.when(F.col("__found").isNotNull(), F.col("derived_status")).alias("derived_status"),
     )
+
+
+def workflow_process_map(log: DataFrame) -> DataFrame:
+    """Which event type follows which in the trails, how often, in how many trails and after how long on average.
+
+    Each trail also leads from NULL to its first type and from its last type to NULL. Successors are found within
+    ``(trail, hour)``; the last event of an hour meets the first of the trail's next busy hour in a table with one row per
+    busy hour, so a long trail is spread over tasks.
+    """
+    event = F.struct("timestamp", "event_id", "event_type")
+    events = log.where("correlation_id IS NOT NULL").select(
+        "correlation_id", utc_hour("timestamp").alias("hour"), event.alias("event")
+    )
+    next_event = F.lead("event").over(Window.partitionBy("correlation_id", "hour").orderBy("event"))
+    within = events.select("correlation_id", F.col("event").alias("from"), next_event.alias("to")).where("to IS NOT NULL")
+    hours = events.groupBy("correlation_id", "hour").agg(F.min("event").alias("first"), F.max("event").alias("last"))
+    trail = Window.partitionBy("correlation_id").orderBy("hour")
+    hours = hours.withColumn("next", F.lead("first").over(trail)).withColumn("earlier", F.lag("first").over(trail))
+    across = hours.select("correlation_id", F.col("last").alias("from"), F.col("next").alias("to"))
+    starts = hours.where("earlier IS NULL").select(
+        "correlation_id", F.lit(None).cast(hours.schema["first"].dataType).alias("from"), F.col("first").alias("to")
+    )
+    micros = (F.unix_micros("to.timestamp") - F.unix_micros("from.timestamp")).cast("decimal(20,0)")
+    per_trail = (
+        within.unionByName(across)
+        .unionByName(starts)
+        .groupBy("correlation_id", F.col("from.event_type").alias("from_type"), F.col("to.event_type").alias("to_type"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(micros).alias("micros"))
+    )
+    return per_trail.groupBy("from_type", "to_type").agg(
+        F.sum("n").alias("transitions"),
+        F.count(F.lit(1)).alias("workflows"),
+        (F.sum("micros").cast("double") / F.sum("n") / float(MICROS_PER_SECOND)).alias("mean_seconds"),
+    )

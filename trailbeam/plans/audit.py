@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailbeam.operators import audit as ops
-from trailbeam.session import ensure_settings
+from trailbeam.operators.seals import seal_days
+from trailbeam.session import ensure_settings, job_dir
 from trailbeam.sources.tables import read_tables
 
 AS_OF = "2024-03-15T00:00:00Z"
@@ -311,3 +312,30 @@ FROM audit_log
 WHERE json_extract_string(try_cast(event_data AS JSON), '$.jurisdiction.framework') IS NOT NULL
 GROUP BY ALL
 """
+
+
+def seal_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Seal the log day by day and store the seals in a table of their own."""
+    seals = f"{job_dir(spark, 'seals')}/seals"
+    seal_days(_log(spark, folder)).write.parquet(seals)
+    return spark.read.parquet(seals)
+
+
+SEAL_AUDIT_LOG_SQL = """
+WITH RECURSIVE
+rows_ AS (SELECT id, created_at, sha256(concat(
+    length(id::text) || ':' || id, length(event_id) || ':' || event_id,
+    length(event_version::text) || ':' || event_version, length(event_type) || ':' || event_type,
+    length(platform) || ':' || platform, length(epoch_us("timestamp")::text) || ':' || epoch_us("timestamp"),
+    coalesce(length(correlation_id) || ':' || correlation_id, '-'), coalesce(length(user_id) || ':' || user_id, '-'),
+    coalesce(length(event_data) || ':' || event_data, '-'),
+    length(epoch_us(created_at)::text) || ':' || epoch_us(created_at))) AS h FROM audit_log),
+minutes AS (SELECT epoch_us(created_at) // 60000000 AS m, count(*) AS n, sha256(string_agg(h, '' ORDER BY id)) AS h
+            FROM rows_ GROUP BY m),
+days AS (SELECT m // 1440 AS d, sum(n) AS n, sha256(string_agg(h, '' ORDER BY m)) AS h, row_number() OVER (ORDER BY m // 1440) AS i
+         FROM minutes GROUP BY m // 1440),
+chain AS (SELECT d, n, h, i, sha256(h) AS seal FROM days WHERE i = 1
+          UNION ALL SELECT days.d, days.n, days.h, days.i, sha256(chain.seal || days.h)
+          FROM chain JOIN days ON days.i = chain.i + 1)
+SELECT DATE '1970-01-01' + d::INT AS sealed_day, n::BIGINT AS event_count, h AS day_hash, seal FROM chain
+"""

@@ -172,3 +172,19 @@ def workspace_action_backlog(spark: SparkSession, folder: str) -> DataFrame:
     ctx = match_context(spark, folder)
     planned = ops.plan_actions(ops.match_rules(ctx["pairs"], ctx["rules"]), ops.rule_actions(ctx["rules"], ctx["ints"]))
     return ops.action_backlog(planned, ctx["log"])
+
+
+def spec_regeneration_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting time of every affected workspace after each regulatory update."""
+    log, ws = _read(spark, folder, "audit_log", "workspaces")
+    return ops.spec_regeneration_delay(log, ws)
+
+
+SPEC_REGENERATION_DELAY_SQL = _MATCH_CTE + """
+, answers AS (SELECT addr, "timestamp" AS answered FROM ev WHERE event_type IN ('SpecGenerated', 'SpecUpdated')),
+updates AS (SELECT event_id, workspace_id, "timestamp" AS update_time FROM pairs WHERE event_type = 'RegulatoryUpdate')
+SELECT event_id, workspace_id, update_time, min(answered) AS answer_time,
+       (epoch_us(min(answered)) - epoch_us(update_time)) / 1e6 AS delay_seconds
+FROM updates LEFT JOIN answers ON addr = workspace_id AND answered >= update_time
+GROUP BY event_id, workspace_id, update_time
+"""

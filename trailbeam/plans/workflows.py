@@ -33,3 +33,22 @@ def reconcile_workflow_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each recorded run compared with the run the log implies."""
     log, history = _read(spark, folder, "audit_log", "workflow_history")
     return ops.reconcile_workflow_history(log, ops.build_workflow_history(log), history)
+
+
+def workflow_process_map(spark: SparkSession, folder: str) -> DataFrame:
+    """How workflows run: every step from one event type to the next, with its frequency and mean duration."""
+    (log,) = _read(spark, folder, "audit_log")
+    return ops.workflow_process_map(log)
+
+
+WORKFLOW_PROCESS_MAP_SQL = """
+WITH e AS (SELECT correlation_id AS c, event_type AS t, "timestamp" AS ts,
+                  lag(event_type) OVER w AS before, lag("timestamp") OVER w AS before_ts,
+                  row_number() OVER w AS i, lead(event_id) OVER w AS after
+           FROM audit_log WHERE correlation_id IS NOT NULL
+           WINDOW w AS (PARTITION BY correlation_id ORDER BY "timestamp", event_id)),
+steps AS (SELECT c, before AS from_type, t AS to_type, (epoch_us(ts) - epoch_us(before_ts)) / 1e6 AS s FROM e
+          UNION ALL SELECT c, t, NULL, NULL FROM e WHERE after IS NULL)
+SELECT from_type, to_type, count(*) AS transitions, count(DISTINCT c) AS workflows, avg(s) AS mean_seconds
+FROM steps GROUP BY from_type, to_type
+"""
