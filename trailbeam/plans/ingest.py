@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trailbeam.operators import ingest as ops
 from trailbeam.session import ensure_settings, job_dir, shared_dir
@@ -147,34 +148,34 @@ class StopAfterWrite(Exception):
     """Raised to stop the stream after a batch is published and before it is checkpointed."""
 
 
-def resume_ingest_after_stop(spark: SparkSession, folder: str, stop_after_batch: int = 1) -> DataFrame:
-    """Stream the topic, stop between a batch's write and its checkpoint, restart from the same checkpoint and
-    drain. The outcomes equal those of one uninterrupted run.
+def stopped(query: StreamingQuery) -> bool:
+    """Wait for a stream's end; true if :class:`StopAfterWrite` ended it. Other failures are raised."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        if StopAfterWrite.__name__ not in str(failure):
+            raise
+        return True
+    return False
 
-    The topic is first landed as one file per topic partition so the stream sees several micro-batches in
-    position order.
-    """
-    ensure_settings(spark)
+
+def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lower half of the topic's partitions, stop between the batch's write and its checkpoint, then land the
+    rest, restart from the same checkpoint and drain. The outcomes equal those of one uninterrupted run."""
     work = job_dir(spark, "resume")
     (raw,) = _read(spark, folder, "event_messages")
-    land_topic(raw, f"{work}/topic")
+    half = (raw.agg(F.max("msg_partition")).first()[0] or 0) // 2
+    land_topic(raw.where(F.col("msg_partition") <= half), f"{work}/topic")
     store = open_store(spark, folder, work)
     checkpoint = f"{work}/checkpoint"
 
     def stop(batch_id: int) -> None:
-        if batch_id == stop_after_batch:
-            raise StopAfterWrite(f"stopped after publishing batch {batch_id}")
+        raise StopAfterWrite(f"stopped after publishing batch {batch_id}")
 
-    def source() -> DataFrame:
-        return event_source(spark, f"{work}/topic", max_files_per_trigger=4)
-
-    first = start_ingest(source(), store, checkpoint, on_batch_written=stop)
-    try:
-        first.awaitTermination()
-    except StreamingQueryException as failure:
-        if "stopped after publishing batch" not in str(failure):
-            raise
-    run_until_drained(lambda: start_ingest(source(), store, checkpoint))
+    stopped(start_ingest(event_source(spark, f"{work}/topic"), store, checkpoint, on_batch_written=stop))
+    land_topic(raw.where(F.col("msg_partition") > half), f"{work}/topic")
+    for _ in range(2):  # the stopped batch first, then what landed since
+        run_until_drained(lambda: start_ingest(event_source(spark, f"{work}/topic"), store, checkpoint))
     return store.outcomes(run_id_of(checkpoint)).select(*OUTCOME_COLUMNS)
 
 
