@@ -102,10 +102,19 @@ def test_likeness_estimates_containment(spark):
     got = sketched.select(near("whole", "part"), near("whole", "other"), near("none", "empty"), near("ab", "ac"), near("ab", "ab")).first()
     assert got[0] == 1.0 and tuple(got)[1:] == (0.0, 1.0, 0.0, 1.0)
     merged = fingerprints.merge(F.col("whole"), F.col("other"))
-    sizes = sketched.select(F.size(merged["hashes"]), F.size("whole.hashes") + F.size("other.hashes")).first()
+    sizes = sketched.select(F.size(merged), F.size("whole") + F.size("other")).first()
     assert sizes[0] == sizes[1]
 
 
+def test_short_texts_are_found_inside_long_ones(spark):
+    """One rule for all lengths: at most a few of 200 texts of 12 words lose all their hashes."""
+    words = [f"w{i}x{i * i % 997}" for i in range(2400)]
+    rows = [(" ".join(words[i * 12 : i * 12 + 12]), " ".join(words)) for i in range(200)]
+    near = fingerprints.likeness(fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole")))
+    found = [row[0] for row in spark.createDataFrame(rows, "part string, whole string").select(near).collect()]
+    assert found.count(1.0) >= 195 and set(found) <= {0.0, 1.0}
+
+
 def test_next_document_follows_descending_ids(spark):
     rows = [(i * i, f"text {i}", None, None, None, 0, "", 0) for i in range(50)]
     laid = fingerprints.with_next(table(spark, rows), ranges=7)

@@ -255,3 +255,11 @@ def test_loose_forms_are_found(spark):
     assert all(added[600 + i] == [("email", f"user{i} [at] mail [dot] example")] for i in range(20))
     assert all(added[i] == [("phone", texts[i][len(before) : -6])] for i in range(620, 640) if len(found[i]) - len(added[i]) == 1)
     assert sum(len(added[i]) for i in range(620, 640)) > 10
+
+
+def test_texts_full_of_numbers_take_linear_time(spark):
+    """A made-up text of 60,000 card-like numbers; comparing each with all others would take minutes."""
+    cards = " x ".join(f"4{i:015d}" for i in range(60_000))
+    found = personal_data.find_personal_data(table(spark, [(1, cards, None, None, None, 0, "", 0)])).first()
+    spans = [(s["start"], s["end"]) for s in found["spans"] if s["base"]]
+    assert len(spans) == sum(personal_data.passes_luhn(f"4{i:015d}") for i in range(60_000))

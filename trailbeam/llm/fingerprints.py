@@ -1,10 +1,9 @@
 """Document fingerprints that estimate containment between texts of very unequal length.
 
-A text's five-word shingles are hashed, and every hash below a fixed fraction of the hash range is kept. Two
-fingerprints are thus samples taken by the same rule: the union of two fingerprints is the fingerprint of both texts
-together, and the shared part estimates how much of the smaller text the larger one contains. Texts with few shingles
-keep all of them, marked by scale 1, as a fraction of a few would say little; against a longer text only their hashes
-below the threshold count.
+A text's five-word shingles are hashed, and every hash below a fixed fraction of the hash range is kept, whatever the
+text's length; the smallest hash always stays. Two fingerprints are thus samples taken by the same rule: the union of two
+fingerprints is the fingerprint of both texts together, and the shared part estimates how much of the smaller text the
+larger one contains. Half of all hashes are kept, so a text of ten shingles inside a long one is missed once in a thousand.
 """
 
 from __future__ import annotations
@@ -16,55 +15,37 @@ from pyspark.sql import functions as F
 from trailbeam.llm.text import let, shingle_hashes, words
 
 SHINGLE_WORDS = 5
-SCALE = 8
-KEEP_ALL_UP_TO = 256
-THRESHOLD = -(2**63) + 2**64 // SCALE
+THRESHOLD = 0  # hashes are signed, so half of them lie below
 
 
 def sketch(text: Column) -> Column:
-    """``struct<scale int, hashes array<bigint>>``: distinct hashes in ascending order. Null counts as empty."""
-    return let(
-        F.array_distinct(shingle_hashes(words(text), SHINGLE_WORDS)),
-        lambda found: F.when(
-            F.size(found) <= KEEP_ALL_UP_TO, F.struct(F.lit(1).alias("scale"), F.sort_array(found).alias("hashes"))
-        ).otherwise(
-            F.struct(
-                F.lit(SCALE).alias("scale"), F.sort_array(F.filter(found, lambda h: h < THRESHOLD)).alias("hashes")
-            )
-        ),
-    )
+    """``array<bigint>``: the kept distinct hashes in ascending order. Null counts as empty and gives none."""
+    return let(F.array_distinct(shingle_hashes(words(text), SHINGLE_WORDS)), _kept)
 
 
-def merge(left: Column, right: Column) -> Column:
-    """The fingerprint of two texts together (shingles across the seam aside), at the coarser of the two scales."""
-    scale = F.greatest(left["scale"], right["scale"])
-    return F.struct(
-        scale.alias("scale"),
-        F.sort_array(F.array_union(_at_scale(left, scale), _at_scale(right, scale))).alias("hashes"),
+def _kept(hashes: Column) -> Column:
+    return let(
+        F.array_min(hashes), lambda least: F.sort_array(F.filter(hashes, lambda h: (h < THRESHOLD) | (h == least)))
     )
 
 
-def _at_scale(print_: Column, scale: Column) -> Column:
-    return F.when(print_["scale"] == scale, print_["hashes"]).otherwise(
-        F.filter(print_["hashes"], lambda h: h < THRESHOLD)
-    )
+def merge(left: Column, right: Column) -> Column:
+    """The fingerprint of two texts together (shingles across the seam aside)."""
+    return _kept(F.array_union(left, right))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated share of the smaller text's shingles that the other text has too, from 0 to 1.
 
-    Two texts without words are alike (1). Where the smaller text has no hash at the shared scale, the estimate is 0.
+    Two texts without words are alike (1); a text without words is unlike all others (0).
     """
-    scale = F.greatest(left["scale"], right["scale"])
-    a, b = _at_scale(left, scale), _at_scale(right, scale)
-    shared = F.try_divide(F.size(F.array_intersect(a, b)), F.least(F.size(a), F.size(b)))
+    shared = F.try_divide(F.size(F.array_intersect(left, right)), F.least(F.size(left), F.size(right)))
     return F.when(left == right, 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
 
 
 def encode(print_: Column) -> Column:
-    """A fingerprint as text: its scale, a colon and 16 hexadecimal digits for each hash."""
-    digits = F.transform(print_["hashes"], lambda h: F.lpad(F.lower(F.hex(h)), 16, "0"))
-    return F.concat(print_["scale"].cast("string"), F.lit(":"), F.array_join(digits, ""))
+    """A fingerprint as text: 16 hexadecimal digits for each hash."""
+    return F.array_join(F.transform(print_, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
 def with_next(documents: DataFrame, ranges: int | None = None) -> DataFrame:

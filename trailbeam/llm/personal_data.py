@@ -249,10 +249,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             text, rows = text or "", []
             base = base_spans(text)
             loose = candidates(text)
-            for span in sorted({*base, *loose}, key=lambda span: (span[1], span[0], span[2])):
-                strict = span in base
-                if strict or span in loose:
-                    rows.append([*span, strict, span in loose, *describe(text, span)])
+            strict, proposed = set(base), set(loose)
+            for span in sorted(strict | proposed, key=lambda span: (span[1], span[0], span[2])):
+                rows.append([*span, span in strict, span in proposed, *describe(text, span)])
             found.append(([list(map(int, row)) for row in rows], examples(text, base, loose)))
         return pd.DataFrame(found, columns=["rows", "examples"])
 
@@ -273,10 +272,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             chances = model.predict(more[:, 5:]) if len(more) else np.zeros(0)
             likest = np.argsort(-chances, kind="stable")
             more = more[likest[chances[likest] >= limits[more[likest, 0]]]]
-            kept = [list(map(int, row[:4])) for row in base]
-            for row in more:
-                if all(row[2] <= other[1] or row[1] >= other[2] for other in kept):
-                    kept.append(list(map(int, row[:4])))
+            kept, taken = base[:, :4].tolist(), np.zeros(table[:, 2].max(initial=0), bool)
+            for _, start, end, _ in kept:
+                taken[start:end] = True
+            for row in more[:, :4].tolist():
+                if not taken[row[1] : row[2]].any():
+                    taken[row[1] : row[2]] = True
+                    kept.append(row)
             found.append(sorted(kept, key=lambda row: (row[1], row[0])))
         return pd.Series(found)
 
