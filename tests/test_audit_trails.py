@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from trailbeam.operators.audit import hourly_volume_spikes
 from trailbeam.operators.matching import spec_regeneration_delay
 from trailbeam.operators.seals import broken_seals, seal_days
 from trailbeam.operators.workflows import workflow_process_map
@@ -78,3 +79,11 @@ def test_waiting_times_with_ties_shared_answers_and_a_busy_workspace(spark):
             expected[f"e{i:05d}", "quiet"] = None
     assert {(r["event_id"], r["workspace_id"]): r["delay_seconds"] for r in found} == expected
     assert 0.0 in expected.values() and len(found) == len(expected)
+
+
+def test_a_stray_far_event_does_not_disturb_volume_spikes(spark):
+    events = [("A", 60 * hour, None, None) for hour in range(48)] + [("A", 60 * 48, None, None)] * 9
+    log = log_of(spark, events)
+    far = log.where("id = 0").withColumn("timestamp", F.lit(dt.datetime(9999, 1, 1)))
+    (spike,) = hourly_volume_spikes(log.unionByName(far)).where("year(hour_start) < 9999").collect()
+    assert (spike["event_count"], spike["baseline_mean"], spike["baseline_stddev"]) == (9, 1.0, 0.0)

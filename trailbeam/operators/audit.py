@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
 from trailbeam.functions.time import (
+    MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     floor_micros,
     iso_week_monday,
@@ -273,45 +274,31 @@ def hourly_volume_spikes(
 ) -> DataFrame:
     """Hours in which a platform stored more than ``mean + sigmas * stddev`` of its previous week's hourly counts.
 
-    Counts are pre-aggregated to one row per (platform, hour) and densified with zero hours over the log's whole
-    hour range, so the rolling window runs on a table of platforms x hours, never on events.
+    Counts are pre-aggregated to one row per (platform, non-empty hour). Empty hours add nothing to a sum, so the baseline
+    needs only their number: the hours of the previous week since the log's first one. A stray event in a far year thus
+    costs one row.
     """
     hourly = (
         log.select("platform", utc_hour("timestamp").alias("hour_start"))
         .groupBy("platform", "hour_start")
         .agg(F.count(F.lit(1)).alias("event_count"))
+        .withColumn("hour", F.expr("unix_micros(hour_start) div 3600000000"))
     )
-    # Two scalars (the first and last hour, from a scan of the timestamp column) go to the driver to build the
-    # dense hour grid.
-    bounds = log.agg(utc_hour(F.min("timestamp")).alias("lo"), utc_hour(F.max("timestamp")).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return hourly.select(
-            "platform", "hour_start", "event_count",
-            F.lit(None).cast("double").alias("baseline_mean"), F.lit(None).cast("double").alias("baseline_stddev"),
-        ).limit(0)
-    lo, hi = utc_literal(bounds["lo"]), utc_literal(bounds["hi"])
-    grid = (
-        hourly.select("platform")
-        .distinct()
-        .select("platform", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    start = log.agg(F.unix_micros(F.min("timestamp"))).first()[0] or 0  # a scalar, from a scan of one column
+    week = Window.partitionBy("platform").orderBy("hour").rangeBetween(-baseline_hours, -1)
+    count = F.col("event_count").cast("decimal(19,0)")
+    total, squares = (F.coalesce(F.sum(x).over(week), F.lit(0)).cast("decimal(38,0)") for x in (count, count * count))
+    hours = F.least(F.lit(baseline_hours), F.col("hour") - start // MICROS_PER_HOUR)
+    spread = (F.col("hours") * F.col("squares") - F.col("total") * F.col("total")).cast("double")
+    scored = (
+        hourly.withColumns({"total": total, "squares": squares})
+        .withColumn("hours", hours)
+        .where(F.col("hours") >= min_baseline_hours)
+        .withColumn("baseline_mean", F.col("total").cast("double") / F.col("hours"))
+        .withColumn("baseline_stddev", F.sqrt(spread) / F.col("hours"))
     )
-    dense = grid.join(hourly, ["platform", "hour_start"], "left").select(
-        "platform", "hour_start", F.coalesce("event_count", F.lit(0)).cast("long").alias("event_count")
-    )
-    w = Window.partitionBy("platform").orderBy("hour_start").rowsBetween(-baseline_hours, -1)
-    c = F.col("event_count").cast("double")
-    scored = dense.select(
-        "platform",
-        "hour_start",
-        "event_count",
-        F.count(F.lit(1)).over(w).alias("n"),
-        F.avg(c).over(w).alias("baseline_mean"),
-        F.stddev_pop(c).over(w).alias("baseline_stddev"),
-    )
-    return scored.where(
-        (F.col("n") >= min_baseline_hours)
-        & (F.col("event_count") > F.col("baseline_mean") + sigmas * F.col("baseline_stddev"))
-    ).drop("n")
+    spikes = scored.where(F.col("event_count") > F.col("baseline_mean") + sigmas * F.col("baseline_stddev"))
+    return spikes.select("platform", "hour_start", "event_count", "baseline_mean", "baseline_stddev")
 
 
 def platform_silence_gaps(log: DataFrame, min_hours: float = 6.0) -> DataFrame:
