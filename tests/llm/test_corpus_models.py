@@ -133,6 +133,38 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert quality.learn_quality(docs, labels.where("false")) is None
 
 
+def test_quality_learns_words_that_no_labelled_document_holds(spark):
+    """Made-up documents: bad ones shout in short lines, some bad ones also hold a word or a kind of word."""
+    rng = random.Random(5)
+    rows, labels = [], []
+    for i in range(1200):
+        good, labelled = i % 3 != 0, i < 600
+        plain = [f"w{''.join(rng.choices('abcdefgh', k=3))}" for _ in range(40)]
+        text = " ".join(plain) if good else "\n".join(word.upper() + "!!" for word in plain)
+        if not good and not labelled:
+            text += " florbish"
+        if good and i % 4 == 0:  # the page looks fine; only word starts tell these apart
+            text += "".join(f" grumbel{''.join(rng.choices('abcdefgh', k=5))}" for _ in range(2))
+            good = False
+        rows.append((i, text, "en", "web", len(text)))
+        if labelled:
+            labels.append((i, good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    model = quality.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, good boolean"))
+    plain = next(text for i, text, *_ in rows if i % 12 == 1)
+    clean, unseen, inflected = (model.score(plain + more, "en", "web") for more in ("", " florbish", " grumbelnew grumbelold"))
+    assert clean > 0.5 and unseen < clean and inflected < 0.5
+
+
+def test_toxic_documents_are_found_among_held_out_ones(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    labels = labels.selectExpr("doc_id", "toxic = 1 AS toxic", "quality = 1 AND toxic = 0 AS good")
+    model = quality.learn_quality(docs, labels.where("doc_id % 4 != 0"))
+    judged = quality.score_quality(docs.where("lang = 'en'"), model).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    assert np.mean([r["quality"] < 0.5 for r in judged if r["toxic"]]) > 0.7
+    assert np.mean([r["quality"] >= 0.5 for r in judged if r["good"]]) > 0.97
+
+
 def test_licence_notices(spark):
     texts = ["Words before. Released under the\nMIT licence? RELEASED UNDER THE MIT LICENSE!! more", None, "", "MIT", "license under the mit " * 3000]
     rows = [(i, text, None, None, None, 0, "", 0) for i, text in enumerate(texts)]

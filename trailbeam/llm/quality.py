@@ -1,30 +1,35 @@
 """Judge documents by co-training: one classifier reads the words, another the page's metadata and layout.
 
-Both start from the labelled documents. In each round either one labels the documents of an unlabelled pool that it is
-sure about, and the other learns from them too. Held-out labelled documents then calibrate the two views and weigh them
-against each other, and the combination scores every document.
+Both start from a sample of the labelled documents. In each round either one labels all documents that it is sure about, and
+the other learns from the counts of its own features in them, so that words which no labelled document holds get weights
+too. Held-out labelled documents then calibrate the two views and weigh them against each other, and the combination scores
+every document.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from trailbeam.llm.tables import stored
 
 LABELLED_ROWS = 12_000  # labelled documents that are learned from, at most, up to sampling error
-POOL_ROWS = 4_000  # unlabelled documents that the classifiers label for each other
-VOCABULARY = 4_096  # words and signs that the text view knows: the most widespread
+WORD_FEATURES = 2**20  # every word and run of signs has one of these weights, by its hash
 ROUNDS = 3
 SURE = 0.98
+PROVEN = 24  # chi-squared from which a feature counts as tied to a label: chance alone exceeds it once in a million
+START = 5  # letters of a word's start; inflected forms share it
 PIECE = re.compile(r"[^\W\d_]+|[^\w\s]+")
 LEVELS = 16
 HASHED = 64
@@ -37,6 +42,14 @@ def text_pieces(text: str | None) -> set[str]:
     return set(PIECE.findall((text or "").lower()))
 
 
+def word_features(text: str | None) -> list[int]:
+    """Feature numbers of the words and signs, and of word starts that at least 1, 2 or 4 different words share."""
+    pieces = text_pieces(text)
+    starts = Counter([piece[:START] for piece in pieces if len(piece) > START])
+    pieces.update([f"{start} {least}" for start, words in starts.items() for least in (1, 2, 4) if words >= least])
+    return list({zlib.crc32(piece.encode()) % WORD_FEATURES for piece in pieces})
+
+
 # For each byte: 0 white space and control, 1 capital, 2 other letter (UTF-8 beyond ASCII too), 3 digit, 4 sign.
 BYTE_CLASS = np.array(
     [
@@ -75,24 +88,29 @@ def page_features(text: str | None, lang: str | None, source: str | None) -> lis
 PAGE_FEATURES = 8 * LEVELS + 2 * HASHED
 
 
-def fit_view(rows: Rows, labels: np.ndarray, width: int, steps: int = 150) -> np.ndarray:
-    """Logistic regression on yes/no features by gradient steps with per-feature scaling; the last weight is the bias."""
-    features = np.concatenate([np.zeros(0, np.int64), *rows])
+def fit_view(rows: Rows, labels: np.ndarray, leanings: np.ndarray, steps: int = 150) -> np.ndarray:
+    """Logistic regression on yes/no features by gradient steps with per-feature scaling; the last weight is the bias.
+
+    The weights start from ``leanings``, scaled to fit the labels, and are pulled back there; features that no row has stay.
+    """
+    features, places = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    weights, pace = np.zeros(width + 1), np.full(width + 1, 1e-8)
-    mean = np.clip(labels.mean(), 0.01, 0.99)
-    weights[-1] = np.log(mean / (1 - mean))
+    hints = np.bincount(owner, leanings[features][places], len(rows))
+    spread = max(hints.std(), 1e-9)
+    scale, bias = fit_line(hints[:, None] / spread, labels)
+    scale = max(scale, 0) / spread
+    origin = np.append(leanings[features] * scale, bias)
+    weights, pace = origin.copy(), np.full(len(origin), 1e-8)
     for _ in range(steps):
-        error = labels - 1 / (1 + np.exp(-np.clip(_margins(rows, owner, features, weights), -30, 30)))
-        slope = np.append(np.bincount(features, error[owner], width), error.sum()) / len(rows)
-        slope[:-1] -= 1e-4 * weights[:-1]
+        margins = np.bincount(owner, weights[places], len(rows)) + weights[-1]
+        error = labels - 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+        slope = np.append(np.bincount(places, error[owner], len(features)), error.sum()) / len(rows)
+        slope[:-1] -= 1e-4 * (weights - origin)[:-1]
         pace += slope**2
         weights += 0.3 * slope / np.sqrt(pace)
-    return weights
-
-
-def _margins(rows: Rows, owner: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(owner, weights[features], len(rows)) + weights[-1]
+    fitted = np.append(leanings * scale, weights[-1])
+    fitted[features] = weights[:-1]
+    return fitted
 
 
 def view_margins(rows: Rows, weights: np.ndarray) -> np.ndarray:
@@ -113,16 +131,14 @@ def fit_line(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
 class CoTrainedModel:
     """Both views' weights, and the line that turns their margins into one chance."""
 
-    vocabulary: dict[str, int]
     text_weights: np.ndarray
     page_weights: np.ndarray
     line: np.ndarray
 
     def score(self, text: str | None, lang: str | None, source: str | None) -> float:
-        words = [self.vocabulary[piece] for piece in text_pieces(text) & self.vocabulary.keys()]
         margins = _joined(
-            np.array([self.text_weights[words].sum() + self.text_weights[-1]]),
-            np.array([self.page_weights[page_features(text, lang, source)].sum() + self.page_weights[-1]]),
+            view_margins([np.array(word_features(text), np.int64)], self.text_weights),
+            view_margins([np.array(page_features(text, lang, source))], self.page_weights),
         )
         return float(1 / (1 + np.exp(-np.clip(margins @ self.line[:-1] + self.line[-1], -30, 30)))[0])
 
@@ -133,72 +149,115 @@ def _joined(text: np.ndarray, page: np.ndarray) -> np.ndarray:
     return np.column_stack([text, page, np.minimum(text, page)])
 
 
-def co_train(text: Rows, page: Rows, labels: np.ndarray, vocabulary: dict[str, int]) -> CoTrainedModel:
-    """Fit both views. ``labels`` is 1 or 0, or -1 for documents of the pool."""
-    known = np.flatnonzero(labels >= 0)
-    held_out, taught = known[::4], np.setdiff1d(known, known[::4])
-    pool = np.flatnonzero(labels < 0)
-    views = [(text, len(vocabulary)), (page, PAGE_FEATURES)]
-    lessons = [dict(zip(taught.tolist(), labels[taught].tolist(), strict=True)) for _ in views]
+def co_train(described: DataFrame, text: Rows, page: Rows, labels: np.ndarray) -> CoTrainedModel:
+    """Fit both views to labelled rows (1 or 0) and to what each finds in ``described``, the features of all documents.
+
+    The text view weighs only words that are tied to a label, by the labelled rows or else by the page view's labels.
+    """
+    held_out = np.arange(len(labels)) % 4 == 0
+    (text, text_held), (page, page_held) = (
+        [[row for row, mine in zip(rows, held_out, strict=True) if mine == part] for part in (False, True)] for rows in (text, page)
+    )
+    taught = labels[~held_out]
+    bad, good = (_document_counts([row for row, mine in zip(text, taught, strict=True) if mine == label]) for label in (0, 1))
+    tied = feature_leanings(bad, good)[:-1]
+    leanings = [tied, np.zeros(PAGE_FEATURES)]
     for turn in range(ROUNDS + 1):
-        weights, lines = [], []
-        for (rows, width), lesson in zip(views, lessons, strict=True):
-            weights.append(fit_view([rows[i] for i in lesson], np.array([*lesson.values()], float), width))
-            margins = view_margins([rows[i] for i in held_out], weights[-1])
-            lines.append(fit_line(margins[:, None], labels[held_out]))
-        if turn == ROUNDS or not len(pool):
-            break
-        for me, (rows, _) in enumerate(views):
-            chance = 1 / (1 + np.exp(-(view_margins([rows[i] for i in pool], weights[me]) * lines[me][0] + lines[me][1])))
-            sure = (chance >= SURE) | (chance <= 1 - SURE)
-            lessons[1 - me].update(zip(pool[sure].tolist(), (chance[sure] > 0.5).astype(int).tolist(), strict=True))
-    margins = [view_margins([rows[i] for i in held_out], found) for (rows, _), found in zip(views, weights, strict=True)]
-    return CoTrainedModel(vocabulary, *weights, fit_line(_joined(*margins), labels[held_out]))
+        weights = [fit_view([row[leanings[0][row] != 0] for row in text], taught, leanings[0]), fit_view(page, taught, leanings[1])]
+        margins = [view_margins(rows, found) for rows, found in zip((text_held, page_held), weights, strict=True)]
+        if turn < ROUNDS:
+            leanings = exchange_labels(described, weights, [fit_line(m[:, None], labels[held_out]) for m in margins])
+            leanings[0] = np.where(tied != 0, tied, leanings[0])
+    return CoTrainedModel(*weights, fit_line(_joined(*margins), labels[held_out]))
+
+
+def _document_counts(rows: Rows) -> np.ndarray:
+    """Number of rows with each word feature, then of all rows."""
+    return np.append(np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=WORD_FEATURES), len(rows))
+
+
+def exchange_labels(described: DataFrame, weights: list[np.ndarray], lines: list[np.ndarray]) -> list[np.ndarray]:
+    """Each view labels all documents that it is sure about; return how the other view's features lean in those.
+
+    Tasks add up their documents, so only one row for each feature and task is shuffled, and one for each feature returns.
+    """
+    shared = described.sparkSession.sparkContext.broadcast((weights, lines))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, lines = shared.value
+        totals = [np.zeros((2, len(view)), np.int64) for view in weights]  # bad and good documents; the last place: all
+        for batch in batches:
+            found = []
+            for name in ("words", "page"):
+                lists = batch.column(batch.schema.get_field_index(name))
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                found.append((lists.flatten().to_numpy(zero_copy_only=False), owner))
+            for me, (features, owner) in enumerate(found):
+                margins = np.bincount(owner, weights[me][features], batch.num_rows) + weights[me][-1]
+                chance = 1 / (1 + np.exp(-np.clip(margins * lines[me][0] + lines[me][1], -30, 30)))
+                features, owner = found[1 - me]
+                for label, sure in enumerate((chance <= 1 - SURE, chance >= SURE)):
+                    np.add.at(totals[1 - me][label], features[sure[owner]], 1)
+                    totals[1 - me][label, -1] += sure.sum()
+        for view, (bad, good) in enumerate(totals):
+            features = np.flatnonzero(bad + good)
+            columns = [np.full(len(features), view, np.int32), features.astype(np.int32), bad[features], good[features]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["view", "feature", "bad", "good"])
+
+    counts = (
+        described.select("words", "page")
+        .mapInArrow(count, "view int, feature int, bad long, good long")
+        .groupBy("view", "feature")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .toPandas()  # at most one row for each feature
+    )
+    leanings = []
+    for view, known in enumerate(weights):
+        bad, good = np.zeros(len(known)), np.zeros(len(known))
+        rows = counts[counts["view"] == view]
+        bad[rows["feature"]], good[rows["feature"]] = rows["bad"], rows["good"]
+        leanings.append(feature_leanings(bad, good)[:-1])
+    return leanings
+
+
+def feature_leanings(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Log odds of good for documents with each feature against all documents (the last place); 0 where it may be chance."""
+    if not bad[-1] or not good[-1]:
+        return np.zeros(len(bad))
+    share, seen = good[-1] / (good[-1] + bad[-1]), np.maximum(good + bad, 1)
+    proof = (good - share * (good + bad)) ** 2 / (seen * share * (1 - share))
+    odds = np.log((good + 2 * share) / (bad + 2 * (1 - share))) - np.log(share / (1 - share))
+    return np.where(proof > PROVEN, odds, 0)
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> CoTrainedModel | None:
     """Learn from ``labels`` (``doc_id, good``); None if they do not name documents of both kinds.
 
-    Only bounded samples are learned from: ``LABELLED_ROWS`` and ``POOL_ROWS``, chosen by hashed id.
+    At most about ``LABELLED_ROWS`` labels are used, chosen by hashed id; the views label all documents for each other.
     """
     known = labels.select("doc_id", F.col("good").cast("int").alias("good")).where("good is not null")
-    taught = _sample(known, LABELLED_ROWS)
-    pool = _sample(documents.select("doc_id"), POOL_ROWS).withColumn("good", F.lit(-1))
-    chosen = taught.union(pool.join(known, "doc_id", "left_anti"))
-    drawn = documents.select("doc_id", "text", "lang", "source").join(stored(chosen, "quality-sample"), "doc_id")
+    taught = stored(_sample(known, LABELLED_ROWS), "quality-sample")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = list(zip(batch["text"], batch["lang"], batch["source"], strict=True))
             yield pd.DataFrame(
                 {
-                    "good": batch["good"],
-                    "pieces": [list(text_pieces(text)) for text, _, _ in rows],
-                    "page": [page_features(*row) for row in rows],
+                    "doc_id": batch["doc_id"],
+                    "words": [word_features(text) for text in batch["text"]],
+                    "page": [page_features(*row) for row in zip(batch["text"], batch["lang"], batch["source"], strict=True)],
                 }
             )
 
-    described = stored(drawn.mapInPandas(describe, "good int, pieces array<string>, page array<int>"), "quality-rows")
-    widespread = (
-        described.select(F.explode("pieces").alias("piece"))
-        .groupBy("piece")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 2")
-        .orderBy(F.desc("n"), "piece")
-        .limit(VOCABULARY)
+    features = StructType([documents.schema["doc_id"]]).add("words", ArrayType(IntegerType())).add("page", ArrayType(IntegerType()))
+    described = stored(
+        documents.select("doc_id", "text", "lang", "source").mapInPandas(describe, features), "quality-features"
     )
-    vocabulary = {row["piece"]: place for place, row in enumerate(widespread.collect())}
-
-    @pandas_udf("array<int>")
-    def places(rows: pd.Series) -> pd.Series:
-        return pd.Series([[vocabulary[piece] for piece in row if piece in vocabulary] for row in rows])
-
-    sample = described.select("good", places("pieces").alias("text"), "page").toPandas()  # bounded by the two samples
+    sample = described.join(taught, "doc_id").toPandas().sort_values("doc_id")  # bounded by the sample of labels
     good = sample["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return None
-    text, page = ([np.array(row, np.int64) for row in sample[view]] for view in ("text", "page"))
-    return co_train(text, page, good, vocabulary)
+    text, page = ([np.array(row, np.int64) for row in sample[view]] for view in ("words", "page"))
+    return co_train(described, text, page, good)
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
