@@ -153,7 +153,7 @@ def test_quality_learns_words_that_no_labelled_document_holds(spark):
     model = quality.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, good boolean"))
     plain = next(text for i, text, *_ in rows if i % 12 == 1)
     clean, unseen, inflected = (model.score(plain + more, "en", "web") for more in ("", " florbish", " grumbelnew grumbelold"))
-    assert clean > 0.5 and unseen < clean and inflected < 0.5
+    assert clean > 0.5 and inflected < 0.5 and unseen < clean
 
 
 def test_toxic_documents_are_found_among_held_out_ones(spark, sf001):

@@ -42,12 +42,12 @@ def text_pieces(text: str | None) -> set[str]:
     return set(PIECE.findall((text or "").lower()))
 
 
-def word_features(text: str | None) -> list[int]:
+def word_features(text: str | None) -> np.ndarray:
     """Feature numbers of the words and signs, and of word starts that at least 1, 2 or 4 different words share."""
     pieces = text_pieces(text)
     starts = Counter([piece[:START] for piece in pieces if len(piece) > START])
     pieces.update([f"{start} {least}" for start, words in starts.items() for least in (1, 2, 4) if words >= least])
-    return list({zlib.crc32(piece.encode()) % WORD_FEATURES for piece in pieces})
+    return np.array([*{zlib.crc32(piece.encode()) % WORD_FEATURES for piece in pieces}], np.int32)
 
 
 # For each byte: 0 white space and control, 1 capital, 2 other letter (UTF-8 beyond ASCII too), 3 digit, 4 sign.
@@ -118,12 +118,15 @@ def view_margins(rows: Rows, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_line(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression on a few numbers by Newton steps with a slight pull to zero; the last weight is the bias."""
+    """Logistic regression on a few numbers with a slight pull to zero; the last weight is the bias.
+
+    Steps use the largest curvature there can be, so they never overshoot, also where the labels are perfectly separable.
+    """
     table, weights = np.column_stack([inputs, np.ones(len(inputs))]), np.zeros(inputs.shape[1] + 1)
-    for _ in range(25):
+    step = np.linalg.inv(table.T @ table / 4 + 0.1 * np.eye(len(weights)))
+    for _ in range(500):
         chance = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        bend = (table * (chance * (1 - chance))[:, None]).T @ table + 0.1 * np.eye(len(weights))
-        weights += np.linalg.solve(bend, table.T @ (labels - chance) - 0.1 * weights)
+        weights += step @ (table.T @ (labels - chance) - 0.1 * weights)
     return weights
 
 
@@ -137,7 +140,7 @@ class CoTrainedModel:
 
     def score(self, text: str | None, lang: str | None, source: str | None) -> float:
         margins = _joined(
-            view_margins([np.array(word_features(text), np.int64)], self.text_weights),
+            view_margins([word_features(text)], self.text_weights),
             view_margins([np.array(page_features(text, lang, source))], self.page_weights),
         )
         return float(1 / (1 + np.exp(-np.clip(margins @ self.line[:-1] + self.line[-1], -30, 30)))[0])
@@ -252,7 +255,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> CoTrainedModel | N
     described = stored(
         documents.select("doc_id", "text", "lang", "source").mapInPandas(describe, features), "quality-features"
     )
-    sample = described.join(taught, "doc_id").toPandas().sort_values("doc_id")  # bounded by the sample of labels
+    drawn = described.join(taught, "doc_id").withColumn("place", F.xxhash64(F.lit("place"), "doc_id"))
+    sample = drawn.toPandas().sort_values("place")  # bounded by the sample of labels; every fourth row is held out
     good = sample["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return None
