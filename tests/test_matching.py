@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests import brute
+from trailbeam.operators.matching import explain_actions
 from trailbeam.plans import matching
 
 
@@ -94,3 +95,43 @@ def test_published_action_events(spark, sf001, tables):
         assert r["msg_key"] == r["correlation_id"] == trigger["correlation_id"]
         assert ("correlation_id" in value) == (trigger["correlation_id"] is not None)
         assert value["timestamp"].endswith("Z")
+
+
+def test_planned_outcomes_are_the_planned_actions(spark, sf001):
+    explained = matching.explain_missing_actions(spark, sf001).collect()
+    assert len({(r["event_id"], r["workspace_id"]) for r in explained}) == len(explained)
+    planned = {(r["trigger_event_id"], r["workspace_id"]) for r in matching.plan_actions(spark, sf001).collect()}
+    assert {(r["event_id"], r["workspace_id"]) for r in explained if r["outcome"] == "planned"} == planned
+
+
+def test_each_cause_of_a_missing_action(spark):
+    """Made-up events, one type for each cause."""
+    place = '{"jurisdiction": {"framework": "%s", "region": "EU"}, "risk": "low"}'
+    types = ["NoRule", "Disabled", "Conditions", "NoAction", "NoIntegration", "Planned"]
+    log = [(name, name, place % "GDPR") for name in types]
+    log += [("spelt", "Planned", place % "gdpr\\t"), ("addressed", "Planned", '{"workspace_id": "off"}'), ("none", "Planned", "{}")]
+    spaces = [("on", True, ["GDPR", None], "EU"), ("off", False, ["SOX"], "EU"), ("elsewhere", True, ["GDPR"], None)]
+    act = '[{"type": "Notify", "platform": "%s"}]'
+    rules = [
+        (1, "on", "Disabled", False, "{}", act % "mail", 1),
+        (2, "on", "Conditions", True, '{"risk": ["high"]}', act % "mail", 1),
+        (3, "on", "NoAction", True, "{}", "[]", 1),
+        (4, "on", "NoIntegration", True, "{}", act % "chat", 1),
+        (5, "on", "Planned", True, '{"risk": ["high"]}', "[]", 1),
+        (6, "on", "Planned", True, '{"risk": ["low"]}', act % "mail", None),
+    ]
+    found = explain_actions(
+        spark.createDataFrame(log, "event_id string, event_type string, event_data string"),
+        spark.createDataFrame(spaces, "workspace_id string, active boolean, frameworks array<string>, jurisdiction string"),
+        spark.createDataFrame(
+            rules, "id long, workspace_id string, event_type string, enabled boolean, conditions string, actions string, priority int"
+        ),
+        spark.createDataFrame([("on", "mail", True), ("on", "chat", False)], "workspace_id string, platform string, enabled boolean"),
+    )
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [
+            ("NoRule", "on", "no_rule"), ("Disabled", "on", "rule_disabled"), ("Conditions", "on", "conditions"),
+            ("NoAction", "on", "no_action"), ("NoIntegration", "on", "no_integration"), ("Planned", "on", "planned"),
+            ("spelt", "on", "spelling"), ("addressed", "off", "inactive"),
+        ]
+    )

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailbeam.functions import json as J
@@ -175,6 +175,58 @@ def plan_actions(firings: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def explain_actions(log: DataFrame, ws: DataFrame, rules: DataFrame, integrations: DataFrame) -> DataFrame:
+    """For every event and workspace that belong together: ``outcome``, ``planned`` or the first thing that stopped automation.
+
+    Inactive workspaces count too, and so do frameworks and regions that differ in case or outer white space only
+    (``inactive``, ``spelling``). A workspace's rules for one event type travel as one array, so no pair is repeated per rule.
+    """
+    paths = criteria_paths((rules.where(F.col("enabled")), "conditions"))
+    events = event_keys(log.select("event_id", "event_type", "event_data"), paths).where(F.col("kind").isNotNull())
+    by_place = F.col("kind") == JURISDICTION
+    loose = events.withColumns({key: F.when(by_place, _tidy(F.col(key))).otherwise(F.col(key)) for key in ("k1", "k2")})
+    everyone = ws.select(
+        "workspace_id",
+        F.lit(True).alias("active"),
+        F.transform("frameworks", _tidy).alias("frameworks"),
+        _tidy(F.col("jurisdiction")).alias("jurisdiction"),
+        F.struct("active", "frameworks", "jurisdiction").alias("given"),
+    )
+    same = F.array_contains("given.frameworks", F.col("framework")) & (F.col("given.jurisdiction") == F.col("region"))
+    pairs = loose.join(workspace_keys(everyone, "given"), ["kind", "k1", "k2"]).select(
+        "event_id", "event_type", "workspace_id", "fields", F.col("given.active").alias("active"),
+        (~by_place | F.coalesce(same, F.lit(False))).alias("exact"),
+    )
+    fired = F.filter("rules", lambda rule: rule["enabled"] & J.criteria_pass_fields(rule["criteria"], F.col("fields")))
+    outcome = (
+        F.when(~F.col("active"), "inactive")
+        .when(~F.col("exact"), "spelling")
+        .when(F.col("rules").isNull(), "no_rule")
+        .when(~F.exists("rules", lambda rule: rule["enabled"]), "rule_disabled")
+        .when(F.size("fired") == 0, "conditions")
+        .when(~F.exists("fired", lambda rule: rule["listed"]), "no_action")
+        .when(~F.exists("fired", lambda rule: rule["possible"]), "no_integration")
+        .otherwise("planned")
+    )
+    explained = pairs.join(_rules_by_type(rules, integrations), ["workspace_id", "event_type"], "left").withColumn("fired", fired)
+    return explained.select("event_id", "workspace_id", outcome.alias("outcome"))
+
+
+def _tidy(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
+def _rules_by_type(rules: DataFrame, integrations: DataFrame) -> DataFrame:
+    """Each workspace's rules for an event type: whether they are enabled, list actions, and have one that is possible."""
+    listed = with_listed_actions(rules).select("id").distinct().withColumn("listed", F.lit(True))
+    possible = rule_actions(rules, integrations).select(F.col("rule_id").alias("id")).distinct().withColumn("possible", F.lit(True))
+    known = rules.join(listed, "id", "left").join(possible, "id", "left").fillna(False, ["listed", "possible"])
+    rule = F.struct("enabled", "listed", "possible", J.criteria_entries("conditions").alias("criteria"))
+    return known.select("workspace_id", "event_type", rule.alias("rule")).groupBy("workspace_id", "event_type").agg(
+        F.collect_list("rule").alias("rules")
+    )
+
+
 def stamp_event_ids(actions: DataFrame) -> DataFrame:
     """Give each planned action a version 7 event id from its trigger's time and (trigger, rule, position)."""
     return actions.withColumn(

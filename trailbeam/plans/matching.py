@@ -84,6 +84,11 @@ def plan_actions(spark: SparkSession, folder: str) -> DataFrame:
     return _planned(spark, folder).select(*PLAN_COLUMNS)
 
 
+def explain_missing_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether automation planned an action for each event and workspace that belong together, or what stopped it."""
+    return ops.explain_actions(*_read(spark, folder, "audit_log", "workspaces", "automation_rules", "platform_integrations"))
+
+
 def stamp_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Deterministic version 7 ids for the events that planned actions become."""
     return ops.stamp_event_ids(_planned(spark, folder)).select(
