@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, table
 from trailbeam.llm import components, language, licences, personal_data, quality, simhash, tokens
@@ -295,3 +297,18 @@ def test_texts_full_of_numbers_take_linear_time(spark):
     found = personal_data.find_personal_data(table(spark, [(1, cards, None, None, None, 0, "", 0)])).first()
     spans = [(s["start"], s["end"]) for s in found["spans"] if s["base"]]
     assert len(spans) == sum(personal_data.passes_luhn(f"4{i:015d}") for i in range(60_000))
+
+
+def test_label_exchange_needs_little_driver_memory(spark):
+    """One document in 4,096 for each 256 features: every feature comes back, as numbers and not as Python objects."""
+    words = F.sequence(F.col("id") * 256, F.col("id") * 256 + 255).cast("array<int>")
+    described = spark.range(quality.WORD_FEATURES // 256).select(words.alias("words"), F.array(F.col("id").cast("int") % 2).alias("page"))
+    weights = [np.zeros(quality.WORD_FEATURES + 1), np.array([-9.0, 9.0, 0.0])]
+    tracemalloc.start()
+    try:
+        text, page = quality.exchange_labels(described, weights, [np.array([1.0, 0.0])] * 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (len(text), len(page)) == (quality.WORD_FEATURES, 2)
+    assert peak < 200e6

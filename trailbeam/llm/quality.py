@@ -93,7 +93,7 @@ def fit_view(rows: Rows, labels: np.ndarray, leanings: np.ndarray, steps: int =
 
     The weights start from ``leanings``, scaled to fit the labels, and are pulled back there; features that no row has stay.
     """
-    features, places = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]), return_inverse=True)
+    features, places = np.unique(np.concatenate([np.zeros(0, np.int32), *rows]), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
     hints = np.bincount(owner, leanings[features][places], len(rows))
     spread = max(hints.std(), 1e-9)
@@ -176,7 +176,7 @@ def co_train(described: DataFrame, text: Rows, page: Rows, labels: np.ndarray) -
 
 def _document_counts(rows: Rows) -> np.ndarray:
     """Number of rows with each word feature, then of all rows."""
-    return np.append(np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=WORD_FEATURES), len(rows))
+    return np.append(np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=WORD_FEATURES), len(rows))
 
 
 def exchange_labels(described: DataFrame, weights: list[np.ndarray], lines: list[np.ndarray]) -> list[np.ndarray]:
@@ -212,13 +212,15 @@ def exchange_labels(described: DataFrame, weights: list[np.ndarray], lines: list
         .mapInArrow(count, "view int, feature int, bad long, good long")
         .groupBy("view", "feature")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .toPandas()  # at most one row for each feature
+        .toArrow()  # at most one row for each feature
     )
+    shared.destroy()
+    views, features, all_bad, all_good = (column.to_numpy() for column in counts.columns)
     leanings = []
     for view, known in enumerate(weights):
         bad, good = np.zeros(len(known)), np.zeros(len(known))
-        rows = counts[counts["view"] == view]
-        bad[rows["feature"]], good[rows["feature"]] = rows["bad"], rows["good"]
+        mine = views == view
+        bad[features[mine]], good[features[mine]] = all_bad[mine], all_good[mine]
         leanings.append(feature_leanings(bad, good)[:-1])
     return leanings
 
@@ -256,12 +258,17 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> CoTrainedModel | N
         documents.select("doc_id", "text", "lang", "source").mapInPandas(describe, features), "quality-features"
     )
     drawn = described.join(taught, "doc_id").withColumn("place", F.xxhash64(F.lit("place"), "doc_id"))
-    sample = drawn.toPandas().sort_values("place")  # bounded by the sample of labels; every fourth row is held out
+    sample = drawn.toArrow().sort_by("place")  # bounded by the sample of labels; every fourth row is held out
     good = sample["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return None
-    text, page = ([np.array(row, np.int64) for row in sample[view]] for view in ("words", "page"))
-    return co_train(described, text, page, good)
+    return co_train(described, _feature_rows(sample["words"]), _feature_rows(sample["page"]), good)
+
+
+def _feature_rows(lists: pa.ChunkedArray) -> Rows:
+    """The lists as parts of one array, not as Python objects, which take many times the memory."""
+    joined = lists.combine_chunks()
+    return np.split(joined.flatten().to_numpy(), np.cumsum(joined.value_lengths().to_numpy())[:-1])
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
