@@ -102,3 +102,10 @@ def test_canonical_payload_ignores_order_space_and_id_case(spark):
         (J.canonical_payload("a", F.lit("ab")) == J.canonical_payload("b", F.lit("ab"))).alias("same")
     ).first()
     assert row["same"] is True
+
+
+def test_canonical_payload_of_parsed_text_is_the_same(spark):
+    texts = ['{"event_id":"ab", "x":2.50}', '{"event_id":"AB","x":1}', '{"x":1}', '{"event_id":7}', '{"event_id":"AB","event_id":"ab"}']
+    df = spark.createDataFrame([(t,) for t in texts], "a string").withColumn("v", J.parse("a"))
+    for row in df.select(J.canonical_payload("a", F.lit("ab")), J.canonical_payload("a", F.lit("ab"), "v")).collect():
+        assert row[0] == row[1] is not None

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from trailbeam.functions.json import is_single_object
 from trailbeam.plans import audit, matching
 
 
@@ -28,3 +31,8 @@ def test_matching_has_no_cartesian_product_and_parses_once(spark, sf001):
 def test_hot_user_numbering_windows_are_partitioned_by_bucket(spark, sf001):
     plan = _plan(audit.user_trail(spark, sf001))
     assert "hashpartitioning(user_id" in plan and "__bucket" in plan
+
+
+def test_object_check_parses_once(spark):
+    messages = spark.range(1).select(F.col("id").cast("string").alias("value"))
+    assert _plan(messages.select(is_single_object("value"))).count("parseJson") == 1
