@@ -156,3 +156,24 @@ def test_a_batch_reads_only_ids_and_digests_of_its_time(spark, tmp_path):
     plan = known._jdf.queryExecution().executedPlan().toString()
     assert "event_data" not in store.index(IDS).columns
     assert "GreaterThanOrEqual(key,000001)" in plan and "LessThanOrEqual(key,000001g)" in plan
+
+
+def test_stored_ids_are_searched_once_per_batch(spark, sf0001, monkeypatch):
+    from trailbeam.streaming import ingest as streaming
+
+    found, search = spark.sparkContext.accumulator(0), streaming.known_digests
+    stored: list[int] = []
+
+    def count(frames):
+        for frame in frames:
+            found.add(len(frame))
+            yield frame
+
+    def counted(ids, accepted):
+        known = search(ids, accepted)
+        stored.append(known.count())
+        return known.mapInPandas(count, known.schema)
+
+    monkeypatch.setattr(streaming, "known_digests", counted)
+    ingest.ingest_event_stream(spark, sf0001)
+    assert found.value == sum(stored) > 0
